@@ -1,0 +1,24 @@
+"""Joins against inputs whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows of a caller-supplied list (place names, priorities,
+# requested ids) that is shipped to every executor instead of shuffled.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> int:
+    """Row count of ``df`` if it has at most ``limit`` rows, else ``limit + 1``."""
+    return df.limit(limit + 1).count()
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows.
+
+    Beyond that the plain DataFrame is returned and the join shuffles, with
+    adaptive execution free to pick the strategy from runtime sizes.
+    """
+    return F.broadcast(df) if bounded_rows(df, limit) <= limit else df
