@@ -21,6 +21,9 @@ def number_rows(df: DataFrame, order: list[Column | str], groups: list[str] | No
     an arbitrary order. The sorted data is checkpointed before it is numbered, so
     a recomputation after a lost executor cannot renumber rows.
     """
+    from wattbook.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     groups = list(groups or [])
     sorted_rows = (
         df.orderBy(*groups, *order)

@@ -133,13 +133,14 @@ class LedgerStore:
            .partitionBy("rdate")
            .parquet(table_path(self.location, "readings")))
 
-    def replace_readings_months(self, rows: DataFrame) -> None:
+    def replace_readings_months(self, rows: DataFrame, materialized: bool = False) -> None:
         """Rewrite the ``rdate`` partitions present in ``rows`` with exactly ``rows``.
 
-        The rows are checkpointed first, so the write never reads the folders it
-        replaces and a retried task sees the same input.
+        The rows are checkpointed first (unless the caller already did), so the
+        write never reads the folders it replaces and a retried task sees the
+        same input.
         """
-        self._write_readings(rows.checkpoint(), "overwrite")
+        self._write_readings(rows if materialized else rows.checkpoint(), "overwrite")
 
     def replace_meters(self, meters: DataFrame) -> None:
         self._write(meters.checkpoint(), "meters", "overwrite")
