@@ -54,11 +54,12 @@ def statement_places(ledger: Ledger, start, end) -> DataFrame:
 
 def rank_places(ledger: Ledger, start, end, priority: DataFrame) -> DataFrame:
     """Number each month's places: listed names first in list order (a repeated name
-    takes its last position), then the rest by name; ties by place_id."""
+    takes its last position), then the rest by name (a place without a name last);
+    ties by place_id."""
     listed = priority.where(F.col("name").isNotNull()).groupBy("name").agg(F.max("position").alias("_pos"))
     places = statement_places(ledger, start, end).join(broadcast_if_small(listed), "name", "left")
     ranked = number_rows(
-        places, [F.col("_pos").asc_nulls_last(), F.col("name"), F.col("place_id")],
+        places, [F.col("_pos").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("place_id")],
         groups=["rdate"], name="number",
     )
     return ranked.select("rdate", "place_id", "name", "number")

@@ -47,7 +47,8 @@ def read_table(spark: SparkSession, location: str, table: str,
         raise LedgerError(
             f"{table}: stored schema {_plain(stored)} differs from {_plain(schema)}"
         )
-    return spark.read.schema(schema).parquet(path)
+    # Partitioned tables list the partition column last; restore the fixed order.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def load_ledger(spark: SparkSession, location: str) -> Ledger:
