@@ -161,3 +161,24 @@ def test_parity_fixture_has_no_rule_breaches(spark):
     ledger = make_ledger(spark, PARITY_PLACES, PARITY_METERS, PARITY_READINGS, "2022-03-01")
     assert quality.rule_violations(ledger).count() == 0
     assert quality.orphan_rows(ledger).count() == 0
+
+
+def test_load_ledger_checks_tables(spark, parity):
+    import pytest
+
+    from wattbook.ledger import LedgerError
+    from wattbook.sources.ledger_io import ledger_row_counts, load_ledger
+
+    empty = LedgerStore.create_empty(spark, new_work_path(spark, "empty"), d("2024-01-01"))
+    counts = {r.table_name: r.rows for r in ledger_row_counts(empty.load()).collect()}
+    assert counts == {"places": 0, "meters": 0, "readings": 0, "ledger_period": 1}
+
+    with pytest.raises(LedgerError, match="places"):
+        load_ledger(spark, new_work_path(spark, "nothing"))
+
+    location = new_work_path(spark, "wrong")
+    store = LedgerStore.create(parity, location)
+    spark.createDataFrame([(1, "x")], "place_id int, name string").write.mode("overwrite").parquet(
+        f"{store.location}/places.parquet")
+    with pytest.raises(LedgerError, match="places"):
+        load_ledger(spark, location)

@@ -34,21 +34,20 @@ def read_table(spark: SparkSession, location: str, table: str,
     schema = schema or LEDGER_TABLES.get(table) or FEED_TABLES[table]
     path = table_path(location, table)
     try:
-        stored = spark.read.parquet(path).schema
+        stored_df = spark.read.parquet(path)
     except AnalysisException:
         # An existing folder with no data files (an empty table) has no schema to
         # infer; a missing folder fails again here.
         try:
-            spark.read.schema(schema).parquet(path)
+            stored_df = spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             raise LedgerError(f"{table}: table is missing at {path}") from exc
-        stored = schema
-    if _plain(stored) != _plain(schema):
+    if _plain(stored_df.schema) != _plain(schema):
         raise LedgerError(
-            f"{table}: stored schema {_plain(stored)} differs from {_plain(schema)}"
+            f"{table}: stored schema {_plain(stored_df.schema)} differs from {_plain(schema)}"
         )
     # Partitioned tables list the partition column last; restore the fixed order.
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return stored_df.select(*schema.fieldNames())
 
 
 def load_ledger(spark: SparkSession, location: str) -> Ledger:
@@ -69,17 +68,16 @@ def read_feed(spark: SparkSession, location: str, table: str) -> DataFrame:
 def ledger_row_counts(ledger: Ledger) -> DataFrame:
     """Stored rows per table; fails unless ``ledger_period`` holds exactly one row."""
     ledger.open_month()
-    counts = [
-        ledger.places.select(F.lit("places").alias("table_name")),
-        ledger.meters.select(F.lit("meters").alias("table_name")),
-        ledger.readings.select(F.lit("readings").alias("table_name")),
-        ledger.period.select(F.lit("ledger_period").alias("table_name")),
-    ]
+    tables = [("places", ledger.places), ("meters", ledger.meters),
+              ("readings", ledger.readings), ("ledger_period", ledger.period)]
+    # A global count per table gives a row even for an empty table; Parquet
+    # answers the counts from file footers.
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in tables]
     union = counts[0]
     for part in counts[1:]:
         union = union.unionByName(part)
-    # Parquet answers these counts from file footers; the union keeps it one job.
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    return union
 
 
 class LedgerStore:
