@@ -14,11 +14,12 @@ from pyspark.sql.window import Window
 
 
 def number_rows(df: DataFrame, order: list[Column | str], groups: list[str] | None = None,
-                name: str = "number", start: int = 1) -> DataFrame:
+                name: str = "number", start: int = 1, kind: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, … in ``order`` within each group of ``groups``.
 
     ``order`` should be a total order; rows that tie get consecutive numbers in
-    an arbitrary order. The sorted data is checkpointed before it is numbered, so
+    an arbitrary order. ``kind`` is the type of the numbers; one for more than 2^31
+    rows must be ``bigint``. The sorted data is checkpointed before it is numbered, so
     a recomputation after a lost executor cannot renumber rows.
     """
     from wattbook.session import checkpoint_root
@@ -44,4 +45,4 @@ def number_rows(df: DataFrame, order: list[Column | str], groups: list[str] | No
     # times the number of groups, not by the data.
     numbered = sorted_rows.join(F.broadcast(offsets), [*groups, "_part"])
     value = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(start)
-    return numbered.withColumn(name, value.cast("int")).drop("_part", "_pos", "_first", "_offset")
+    return numbered.withColumn(name, value.cast(kind)).drop("_part", "_pos", "_first", "_offset")
