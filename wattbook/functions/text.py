@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A form number: decimal digits with an optional leading sign, nothing else.
-NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def form_number(text: Column, type_name: str = "int") -> Column:

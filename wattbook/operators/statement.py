@@ -113,22 +113,31 @@ def statement_lines(ledger: Ledger, start, end, priority: DataFrame) -> DataFram
 
 # --- rendering -----------------------------------------------------------------------
 
-# Default layout: a LaTeX tabular body. Callers pass their own format strings
+# Default layout: the rows of a LaTeX table. Callers pass their own format strings
 # (Java/Spark ``format_string`` syntax) for other layouts.
 DEFAULT_FORMATS = {
-    "heading": "Звіт про використану електроенергію за %s %d року",
-    "place": "\\hline %d & %s & %s & %s & %d & %d & %d & %d & %d \\\\",
-    "line": "& & & %s & %d & %d & %d & %d & %d \\\\",
-    "total": "\\hline \\multicolumn{8}{|r|}{Всього} & %d \\\\",
+    "heading": "\\section*{Споживання за місяць: %s %d}",
+    "place": "\\midrule %d & %s & %s & %s & %d & %d & %d & %d & %d \\\\",
+    "line": " & & & %s & %d & %d & %d & %d & %d \\\\",
+    "total": "\\bottomrule Разом, кВт·год & & & & & & & & %d \\\\",
 }
 
-# Characters with a meaning in LaTeX, escaped with a backslash in rendered text.
-LATEX_SPECIAL = r"([\\&%$#_{}~^])"
+# What LaTeX needs in place of characters that have a meaning there.
+LATEX_TEXT = {
+    "\\": "\\textbackslash{}", "~": "\\textasciitilde{}", "^": "\\textasciicircum{}",
+    **{mark: "\\" + mark for mark in "&%$#_{}"},
+}
+
+
+def latex_text(text):
+    """Text as LaTeX shows it; each character is replaced on its own."""
+    escapes = F.create_map(*[F.lit(part) for pair in LATEX_TEXT.items() for part in pair])
+    letters = F.split(F.coalesce(text, F.lit("")), "")
+    return F.array_join(F.transform(letters, lambda c: F.coalesce(F.try_element_at(escapes, c), c)), "")
 
 
-def escape_text(col):
-    """Escape text for the LaTeX layout."""
-    return F.regexp_replace(F.coalesce(col, F.lit("")), LATEX_SPECIAL, r"\\$1")
+def plain_text(text):
+    return F.coalesce(text, F.lit(""))
 
 
 def render_statements(ledger: Ledger, lines: DataFrame, formats: dict[str, str] | None = None) -> DataFrame:
@@ -137,9 +146,11 @@ def render_statements(ledger: Ledger, lines: DataFrame, formats: dict[str, str]
     ``lines`` are :func:`statement_lines`; the meter's ratio and the place's
     substation are looked up by ``meter_id``. Line 0 of each month is the heading,
     with the Ukrainian month name and the year. ``formats`` overrides any of the
-    ``heading``, ``place`` (a place's first line), ``line`` and ``total`` formats.
+    ``heading``, ``place`` (a place's first line), ``line`` and ``total`` formats; names
+    are escaped for LaTeX only without them.
     """
     fmt = {**DEFAULT_FORMATS, **(formats or {})}
+    escape_text = plain_text if formats else latex_text
     meta = meter_dimension(ledger).select("meter_id", "ratio", "substation")
     body = lines.where(~F.col("is_total")).join(meta, "meter_id", "left")
     values = [F.coalesce(F.col(c), F.lit(0)) for c in ("cur_kwh", "pre_kwh", "diff")]

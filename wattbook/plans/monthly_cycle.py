@@ -1,10 +1,8 @@
 """Write paths of the monthly cycle on a :class:`LedgerStore`.
 
-Every step materialises what it will write (``checkpoint``) before it replaces
-anything, rewrites only the open month's ``readings`` partition, and writes
-``ledger_period`` last. A step that stops half way leaves either the old period
-(and is simply run again: storing the same batch twice gives the same month) or
-the new one.
+Every step writes only the open month's readings, and the new open month after them.
+A step that stops half way leaves the old period and is simply run again: storing the
+same batch twice gives the same month.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattbook.functions.dates import shift_months
 from wattbook.ledger import MissingReadingsError
-from wattbook.operators import cycle
+from wattbook.operators import cycle, registry
 from wattbook.sources.ledger_io import LedgerStore, table_path
 
 ROUND_LOG = "cycle_log"
@@ -44,7 +42,7 @@ def submit_readings(store: LedgerStore, submissions: DataFrame, carry_forward: b
     rows = plan.month_rows.checkpoint()
     rejects = plan.rejects.checkpoint()
     has_invalid = plan.invalid_rows.limit(1).count() > 0
-    store.replace_readings_months(rows, materialized=True)
+    store.replace_month(month, rows)
     read_keys = rows.where(F.col("kwh").isNotNull()).select(*cycle.SERIES).distinct()
     due_count = due.count()
     stored = due.join(read_keys, cycle.SERIES, "left_semi").count()
@@ -98,3 +96,23 @@ def close_months_iteratively(store: LedgerStore, submissions: DataFrame, last_mo
         if not outcome.closed:
             break
     return round_log(store)
+
+
+def retire_meters(store: LedgerStore, retirements: DataFrame) -> DataFrame:
+    """Retire the requested meters; returns what became of each request."""
+    ledger = store.load()
+    outcomes = registry.retirement_outcomes(ledger, retirements).checkpoint()
+    store.replace_meters(registry.retire_meters(ledger, retirements))
+    return outcomes
+
+
+def onboard_meters(store: LedgerStore, requests: DataFrame) -> registry.OnboardingPlan:
+    """Add the places, meters and opening readings of all valid requests at once.
+
+    Requests that this store has already dealt with are skipped, so a stopped run can
+    be repeated. The plan's ``rejects`` name the refused requests.
+    """
+    new = requests.join(store.onboarded(), "seq", "left_anti")
+    plan = registry.plan_onboarding(store.load(), new)
+    store.add_onboarded(plan.places.drop("seq"), plan.meters, plan.readings, new)
+    return plan

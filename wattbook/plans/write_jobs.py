@@ -1,12 +1,14 @@
 """Jobs that change a ledger.
 
-The ledger at ``location`` is opened read-only and copied into a new store
-under the session's checkpoint folder; the job then runs its real write path on
-that store and returns what it wrote, read back from the store.
+The ledger at ``location`` is only read. Changes go to a store in ``work``, a folder that
+is new unless the caller names one; with the same folder, a stopped job goes on where it
+was. Rejected input is written beside the changes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,20 @@ from wattbook.plans import monthly_cycle
 from wattbook.plans.jobs import STATEMENT_END, STATEMENT_START
 from wattbook.session import new_work_path
 from wattbook.sources.history import import_history
-from wattbook.sources.ledger_io import LedgerStore, copy_ledger, load_ledger, read_feed, read_table, table_path
+from wattbook.sources.ledger_io import LedgerStore, load_ledger, read_feed, read_table, table_path
+
+
+# The last month that the catch-up closes.
+LAST_MONTH = dt.date(2026, 12, 1)
+
+
+def working_store(spark: SparkSession, location: str, work: str | None = None) -> LedgerStore:
+    """A store for changes to the ledger at ``location``, which stays as it is."""
+    return LedgerStore(spark, work or new_work_path(spark, "ledger"), base=location)
 
 
-def working_store(spark: SparkSession, location: str) -> LedgerStore:
-    """A writable copy of the ledger at ``location``."""
-    return copy_ledger(spark, location, new_work_path(spark, "ledger"))
+def _keep_aside(store: LedgerStore, rows: DataFrame, name: str) -> None:
+    rows.write.mode("overwrite").parquet(table_path(store.location, name))
 
 
 def _month_readings(store: LedgerStore, month) -> DataFrame:
@@ -33,14 +43,15 @@ def upsert_readings_job(spark: SparkSession, location: str) -> DataFrame:
     ledger = store.load()
     month = ledger.open_month()
     rows = cycle.upsert_readings(ledger, read_feed(spark, location, "submissions"), month)
-    store.replace_readings_months(rows)
+    store.replace_month(month, rows)
     return _month_readings(store, month)
 
 
 def _submit(spark: SparkSession, location: str, carry_forward: bool) -> DataFrame:
     store = working_store(spark, location)
     month = store.load().open_month()
-    monthly_cycle.submit_readings(store, read_feed(spark, location, "submissions"), carry_forward)
+    outcome = monthly_cycle.submit_readings(store, read_feed(spark, location, "submissions"), carry_forward)
+    _keep_aside(store, outcome.rejects, "rejected_submissions")
     return _month_readings(store, month)
 
 
@@ -53,13 +64,7 @@ def submit_readings_carry_forward_job(spark: SparkSession, location: str) -> Dat
 
 
 def close_month_job(spark: SparkSession, location: str) -> DataFrame:
-    """The new open month, or no rows when the close fails with missing_readings.
-
-    The check runs on the ledger as given; it is copied to a writable store only
-    when the close goes ahead.
-    """
-    if cycle.missing_readings(load_ledger(spark, location)).limit(1).count():
-        return spark.createDataFrame([], "open_month date")
+    """The new open month, or no rows when the close fails with missing_readings."""
     store = working_store(spark, location)
     try:
         monthly_cycle.close_month(store)
@@ -68,27 +73,25 @@ def close_month_job(spark: SparkSession, location: str) -> DataFrame:
     return store.load().period
 
 
-def close_months_iteratively_job(spark: SparkSession, location: str) -> DataFrame:
-    submissions = read_feed(spark, location, "submissions")
-    last = submissions.agg(F.max(F.trunc("rdate", "month"))).first()[0]
-    store = working_store(spark, location)
-    return monthly_cycle.close_months_iteratively(store, submissions, last)
+def close_months_iteratively_job(spark: SparkSession, location: str, work: str | None = None,
+                                 last_month: dt.date = LAST_MONTH) -> DataFrame:
+    store = working_store(spark, location, work)
+    return monthly_cycle.close_months_iteratively(
+        store, read_feed(spark, location, "submissions"), last_month)
 
 
 def retire_meters_job(spark: SparkSession, location: str) -> DataFrame:
     store = working_store(spark, location)
-    store.replace_meters(registry.retire_meters(store.load(), read_feed(spark, location, "retirements")))
+    outcomes = monthly_cycle.retire_meters(store, read_feed(spark, location, "retirements"))
+    _keep_aside(store, outcomes, "retirement_outcomes")
     return store.load().meters
 
 
 def onboard_meters_job(spark: SparkSession, location: str) -> DataFrame:
     store = working_store(spark, location)
-    ledger = store.load()
     requests = registry.normalize_onboarding_feed(read_feed(spark, location, "onboarding_feed"))
-    plan = registry.plan_onboarding(ledger, requests)
-    store.append_places(plan.places.drop("seq"))
-    store.append_meters(plan.meters)
-    store.append_readings(plan.readings)
+    plan = monthly_cycle.onboard_meters(store, requests)
+    _keep_aside(store, plan.rejects, "onboarding_rejects")
     return plan.added
 
 

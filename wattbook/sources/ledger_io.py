@@ -1,14 +1,13 @@
 """Open, create and update a ledger stored as Parquet.
 
 A ledger location holds one folder per table, ``<location>/<table>.parquet``.
-``readings`` is written partitioned by ``rdate``, so a month's rows can be
-rewritten alone with dynamic partition overwrite and month filters prune whole
-folders.
+``readings`` is written partitioned by ``rdate``, so month filters prune whole folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,27 +79,33 @@ def ledger_row_counts(ledger: Ledger) -> DataFrame:
     return union
 
 
+# What the journal of a store records: the number of a change, what it does, the month
+# it is about, and the folder with its rows.
+JOURNAL = "number bigint, change string, month date, folder string"
+
+
 class LedgerStore:
-    """A ledger at a writable location.
+    """A ledger that can be changed, kept as a base ledger and a journal of changes.
 
-    Writes follow one rule: a step rewrites only what it changes (a month of
-    readings, the meters table, the one-row period), and the period is written
-    last, so a step that stops half way can be run again.
+    The base is only read. A change first writes its rows to a new folder and then adds
+    one row to the journal, which is a single file. So a change that stops half way
+    leaves the ledger as it was, and nothing is copied or overwritten.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, base: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.base = base or self.location
 
     # -- creating ---------------------------------------------------------
     @classmethod
     def create(cls, ledger: Ledger, location: str) -> "LedgerStore":
         """Write a new ledger; refuses a location that already holds one."""
         store = cls(ledger.spark, location)
-        store._write(ledger.places, "places", "errorifexists")
-        store._write(ledger.meters, "meters", "errorifexists")
-        store._write_readings(ledger.readings, "errorifexists")
-        store._write(ledger.period, "ledger_period", "errorifexists")
+        # The period makes the ledger readable, so it comes last.
+        for table, rows in (("places", ledger.places), ("meters", ledger.meters),
+                            ("readings", ledger.readings), ("ledger_period", ledger.period)):
+            store._write(rows, table, store.location)
         return store
 
     @classmethod
@@ -112,52 +117,79 @@ class LedgerStore:
         return cls.create(ledger, location)
 
     # -- reading ----------------------------------------------------------
+    def _changes(self) -> list:
+        """The journal in order; it has one row for each write."""
+        try:
+            journal = self.spark.read.schema(JOURNAL).parquet(table_path(self.location, "journal"))
+            return sorted(journal.collect())
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return []
+
     def load(self) -> Ledger:
-        return load_ledger(self.spark, self.location)
+        """The ledger with all finished changes."""
+        ledger = load_ledger(self.spark, self.base)
+        for _, change, month, folder in self._changes():
+            if change == "open_month":
+                ledger = ledger.with_open_month(month)
+            elif change == "month":
+                rows = read_table(self.spark, folder, "readings")
+                others = ledger.readings.where(~F.col("rdate").eqNullSafe(F.lit(month)))
+                ledger = ledger.with_tables(readings=others.unionByName(rows))
+            elif change == "meters":
+                ledger = ledger.with_tables(meters=read_table(self.spark, folder, "meters"))
+            else:
+                ledger = ledger.with_tables(**{
+                    table: getattr(ledger, table).unionByName(read_table(self.spark, folder, table))
+                    for table in ("places", "meters", "readings")})
+        return ledger
+
+    def onboarded(self) -> DataFrame:
+        """The requests (``seq``) that earlier onboarding in this store has dealt with."""
+        done = self.spark.createDataFrame([], "seq bigint")
+        for _, change, _, folder in self._changes():
+            if change == "onboarding":
+                done = done.union(self.spark.read.parquet(table_path(folder, "requests")))
+        return done
 
     # -- writing ----------------------------------------------------------
-    def _write(self, df: DataFrame, table: str, mode: str) -> None:
-        schema = LEDGER_TABLES[table]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-            .write.mode(mode).parquet(table_path(self.location, table))
-
-    def _write_readings(self, df: DataFrame, mode: str) -> None:
-        cols = [F.col(f.name).cast(f.dataType) for f in LEDGER_TABLES["readings"].fields]
-        # Range partitions keep each task on a contiguous slice of months and
-        # meters: few files per month, balanced tasks, sorted row groups.
-        (df.select(*cols)
-           .repartitionByRange("rdate", "meter_id", "zone")
-           .write.mode(mode)
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("rdate")
-           .parquet(table_path(self.location, "readings")))
-
-    def replace_readings_months(self, rows: DataFrame, materialized: bool = False) -> None:
-        """Rewrite the ``rdate`` partitions present in ``rows`` with exactly ``rows``.
-
-        The rows are checkpointed first (unless the caller already did), so the
-        write never reads the folders it replaces and a retried task sees the
-        same input.
-        """
-        self._write_readings(rows if materialized else rows.checkpoint(), "overwrite")
+    def _write(self, df: DataFrame, table: str, location: str) -> None:
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_TABLES[table].fields])
+        writer = rows.write
+        if table == "readings":
+            # Range partitions keep each task on a contiguous slice of months and
+            # meters: few files per month, balanced tasks, sorted row groups.
+            writer = rows.repartitionByRange("rdate", "meter_id", "zone").write.partitionBy("rdate")
+        writer.mode("errorifexists").parquet(table_path(location, table))
+
+    def _new_folder(self) -> str:
+        return f"{self.location}/changes/{uuid.uuid4().hex}"
+
+    def _record(self, change: str, month: dt.date | None = None, folder: str | None = None) -> None:
+        row = [(len(self._changes()) + 1, change, month, folder)]
+        self.spark.createDataFrame(row, JOURNAL).coalesce(1).write.mode("append").parquet(
+            table_path(self.location, "journal"))
+
+    def replace_month(self, month: dt.date, rows: DataFrame) -> None:
+        """Make ``rows`` the readings of ``month``; no other month is written."""
+        folder = self._new_folder()
+        self._write(rows, "readings", folder)
+        self._record("month", month, folder)
 
     def replace_meters(self, meters: DataFrame) -> None:
-        self._write(meters.checkpoint(), "meters", "overwrite")
-
-    def append_places(self, places: DataFrame) -> None:
-        self._write(places, "places", "append")
-
-    def append_meters(self, meters: DataFrame) -> None:
-        self._write(meters, "meters", "append")
-
-    def append_readings(self, readings: DataFrame) -> None:
-        self._write_readings(readings, "append")
+        folder = self._new_folder()
+        self._write(meters, "meters", folder)
+        self._record("meters", folder=folder)
+
+    def add_onboarded(self, places: DataFrame, meters: DataFrame, readings: DataFrame,
+                      requests: DataFrame) -> None:
+        """Add the rows of one onboarding all at once, with the ``seq`` of its requests."""
+        folder = self._new_folder()
+        for table, rows in (("places", places), ("meters", meters), ("readings", readings)):
+            self._write(rows, table, folder)
+        requests.select("seq").write.parquet(table_path(folder, "requests"))
+        self._record("onboarding", folder=folder)
 
     def write_open_month(self, month: dt.date) -> None:
-        period = self.spark.createDataFrame([(month,)], LEDGER_TABLES["ledger_period"])
-        self._write(period, "ledger_period", "overwrite")
-
-
-def copy_ledger(spark: SparkSession, source: str, target: str) -> LedgerStore:
-    """Copy the ledger at ``source`` into a new store at ``target``."""
-    return LedgerStore.create(load_ledger(spark, source), target)
+        self._record("open_month", month)

@@ -1,5 +1,6 @@
 """Streaming jobs over a ledger location, run to the end of the available input.
 
+With a ``work`` folder of an earlier run, a job goes on where that one stopped.
 Each job streams ``<location>/submissions.parquet`` with ``availableNow`` and
 returns the final result; state and sinks live under the checkpoint folder, and
 a restarted query resumes from its checkpoint.
@@ -14,24 +15,24 @@ from wattbook.session import new_work_path
 from wattbook.streaming import submissions as S
 
 
-def latest_submissions_job(spark: SparkSession, location: str) -> DataFrame:
-    work = new_work_path(spark, "latest-submissions")
+def latest_submissions_job(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_path(spark, "latest-submissions")
     stream = S.read_submission_stream(spark, location)
     S.latest_submissions(stream, f"{work}/latest", f"{work}/checkpoint") \
         .trigger(availableNow=True).start().awaitTermination()
     return S.read_latest(spark, f"{work}/latest")
 
 
-def stream_arrivals_by_month_job(spark: SparkSession, location: str) -> DataFrame:
-    work = new_work_path(spark, "arrivals")
+def stream_arrivals_by_month_job(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_path(spark, "arrivals")
     stream = S.read_submission_stream(spark, location)
     for writer in S.arrivals_by_month(stream, f"{work}/out", f"{work}/checkpoint"):
         writer.trigger(availableNow=True).start().awaitTermination()
     return S.read_arrivals(spark, f"{work}/out")
 
 
-def stream_readings_job(spark: SparkSession, location: str) -> DataFrame:
-    store = working_store(spark, location)
+def stream_readings_job(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    store = working_store(spark, location, work)
     stream = S.read_submission_stream(spark, location)
     S.stream_readings(stream, store, f"{store.location}/_stream_checkpoint") \
         .trigger(availableNow=True).start().awaitTermination()

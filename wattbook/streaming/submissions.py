@@ -170,13 +170,17 @@ def process_submission_batch(store: LedgerStore, batch: DataFrame, batch_id: int
         month_rows = plan.month_rows.checkpoint()
         due = plan.due.checkpoint()
         rejects = plan.rejects.checkpoint()
-        store.replace_readings_months(month_rows, materialized=True)
+        store.replace_month(month, month_rows)
         rejects.write.mode("overwrite").parquet(
             table_path(store.location, "rejected_submissions") + f"/rdate={month.isoformat()}"
         )
         if cycle.unread_due_series(due, month_rows).limit(1).count():
             return
         store.write_open_month(shift_months(month, 1))
+        # Without rows for a later month there is nothing that could complete it.
+        waiting = _held(spark, store, "held_submissions").where(F.col("rdate") > F.last_day(F.lit(month)))
+        if not waiting.limit(1).count():
+            return
 
 
 def stream_readings(stream: DataFrame, store: LedgerStore, checkpoint: str):
