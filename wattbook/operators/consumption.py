@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -137,10 +137,16 @@ def shown(df: DataFrame) -> DataFrame:
     )
 
 
-def monthly_report(ledger: Ledger, month) -> DataFrame:
-    """One month's report lines, ordered by place name, meter and zone."""
+def monthly_report(ledger: Ledger, month, footer: Observation | None = None) -> DataFrame:
+    """One month's report lines, ordered by place name, meter and zone.
+
+    The footer, the month's total energy, is summed while the lines are read: after
+    that, ``footer.get["total"]`` has it.
+    """
     lines = consumption(ledger, months=[as_date(month)])
-    return shown(lines).orderBy("name", "meter_id", "zone").select(*REPORT_COLUMNS)
+    report = shown(lines).orderBy("name", "meter_id", "zone").select(*REPORT_COLUMNS)
+    # Above the sort, since sorting may read what lies below it twice.
+    return report.observe(footer, _energy_sum().alias("total")) if footer else report
 
 
 def report_month(ledger: Ledger, months: int = 0, years: int = 0) -> dt.date:
@@ -174,13 +180,8 @@ def place_names_filter(ledger: Ledger, names) -> DataFrame | None:
     if not isinstance(names, DataFrame):
         names = spark.createDataFrame([(n,) for n in names], "name string")
     names = names.select("name").where(F.col("name").isNotNull()).distinct()
-    from wattbook.functions.joins import BROADCAST_MAX_ROWS, bounded_rows
-
-    count = bounded_rows(names)
-    if count == 0:
+    if names.isEmpty():
         return None
-    if count <= BROADCAST_MAX_ROWS:
-        names = F.broadcast(names)
     return meter_dimension(ledger).join(names, "name", "left_semi")
 
 
@@ -288,3 +289,31 @@ def approx_reporting_meters_by_month(ledger: Ledger, rsd: float = 0.005) -> Data
         F.approx_count_distinct("meter_id", rsd).alias("meters"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def gap_filled_consumption(ledger: Ledger) -> DataFrame:
+    """Monthly energy per series without gaps: the use between two successive readings
+    is spread evenly over the months from one to the other.
+
+    Only known, non-negative readings dated the first of a month count, the largest of
+    each month. ``estimated`` marks months whose use was spread.
+    """
+    months = (
+        ledger.readings.where((F.dayofmonth("rdate") == 1) & (F.col("kwh") >= 0))
+        .repartition("meter_id")
+        .groupBy("meter_id", "zone", "rdate").agg(F.max("kwh").alias("kwh"))
+    )
+    series = Window.partitionBy("meter_id", "zone").orderBy("rdate")
+    steps = months.select(
+        "meter_id", "zone", "rdate", "kwh",
+        F.lag("rdate").over(series).alias("_from"), F.lag("kwh").over(series).alias("_kwh"),
+    ).where(F.col("_from").isNotNull())
+    spread = F.months_between("rdate", "_from").cast("int")
+    use = energy(stored_diff(F.col("kwh"), F.col("_kwh"), F.col("digits")), F.col("ratio"))
+    return (
+        steps.join(meter_dimension(ledger), "meter_id")
+        .select("meter_id", "zone", "place_id", spread.alias("_n"), (use / spread).alias("energy"),
+                F.explode(F.sequence(F.add_months("_from", 1), "rdate", F.expr("interval 1 month")))
+                .alias("rdate"))
+        .select("rdate", "meter_id", "zone", "place_id", "energy", (F.col("_n") > 1).alias("estimated"))
+    )

@@ -103,15 +103,20 @@ def close_blockers_by_place(ledger: Ledger, open_month: dt.date | None = None) -
 
 # --- the entry sheet and its draft --------------------------------------------------
 
-def entry_sheet(ledger: Ledger, open_month: dt.date | None = None) -> DataFrame:
-    """Due lines prefilled: an unread series shows its previous value and zero use."""
+def prefilled_lines(ledger: Ledger, open_month: dt.date | None = None) -> DataFrame:
+    """The lines of the entry sheet, in no order."""
     sheet = (
         pending_readings(ledger, open_month)
         .withColumn("cur_kwh", F.coalesce("cur_kwh", "pre_kwh"))
         .withColumn("diff", F.coalesce("diff", F.lit(0).cast("bigint")))
         .withColumn("energy", F.coalesce("energy", F.lit(0).cast("bigint")))
     )
-    return shown(sheet).orderBy("name", "meter_id", "zone").select(*REPORT_COLUMNS)
+    return shown(sheet).select(*REPORT_COLUMNS)
+
+
+def entry_sheet(ledger: Ledger, open_month: dt.date | None = None) -> DataFrame:
+    """Due lines prefilled: an unread series shows its previous value and zero use."""
+    return prefilled_lines(ledger, open_month).orderBy("name", "meter_id", "zone")
 
 
 def latest_edits(submissions: DataFrame, month: dt.date) -> DataFrame:
@@ -126,10 +131,11 @@ def latest_edits(submissions: DataFrame, month: dt.date) -> DataFrame:
     )
 
 
-def apply_draft(ledger: Ledger, submissions: DataFrame, open_month: dt.date | None = None) -> DataFrame:
-    """Lay unsaved edits over the entry sheet and recalculate with the draft rule."""
+def draft_lines(ledger: Ledger, submissions: DataFrame, open_month: dt.date | None = None) -> DataFrame:
+    """The entry sheet's lines under unsaved edits, recalculated with the draft rule; in
+    no order."""
     month = _open(ledger, open_month)
-    sheet = entry_sheet(ledger, month)
+    sheet = prefilled_lines(ledger, month)
     edits = latest_edits(submissions, month)
     draft = (
         sheet.join(edits, SERIES, "left")
@@ -138,7 +144,12 @@ def apply_draft(ledger: Ledger, submissions: DataFrame, open_month: dt.date | No
         .withColumn("diff", draft_diff(F.col("cur_kwh"), F.col("pre_kwh"), F.col("digits")))
         .withColumn("energy", energy(F.col("diff"), F.col("ratio")))
     )
-    return draft.orderBy("name", "meter_id", "zone").select(*REPORT_COLUMNS)
+    return draft.select(*REPORT_COLUMNS)
+
+
+def apply_draft(ledger: Ledger, submissions: DataFrame, open_month: dt.date | None = None) -> DataFrame:
+    """The entry sheet under unsaved edits, in the sheet's order."""
+    return draft_lines(ledger, submissions, open_month).orderBy("name", "meter_id", "zone")
 
 
 def _retired_open_month_energy(ledger: Ledger, month: dt.date) -> DataFrame:
@@ -162,7 +173,9 @@ def projected_total(ledger: Ledger, draft: DataFrame | None = None,
 
 def in_open_month(submissions: DataFrame, month: dt.date) -> DataFrame:
     """The batch of an open month: submissions whose date falls in that month."""
-    return submissions.where(F.trunc("rdate", "month") == F.lit(month))
+    return submissions.where(
+        (F.col("rdate") >= F.lit(month)) & (F.col("rdate") < F.lit(shift_months(month, 1)))
+    )
 
 
 def submission_rules(month: dt.date) -> list[tuple[str, Column]]:

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wattbook.functions.dates import id_key, reading_key
-from wattbook.functions.joins import broadcast_if_small
 from wattbook.functions.registers import at_or_above_register
 from wattbook.functions.text import blank
 from wattbook.ledger import Ledger
@@ -69,6 +69,9 @@ def meter_key() -> Column:
     return id_key(F.col("meter_id"))
 
 
+READING_KEY = ["rdate", "meter_id", "zone"]
+
+
 def readings_key() -> Column:
     return reading_key(F.col("rdate"), F.col("meter_id"), F.col("zone"))
 
@@ -91,22 +94,23 @@ def rule_violations(ledger: Ledger) -> DataFrame:
     )
 
 
-def _repeated(df: DataFrame, table: str, key_name: str, key: Column) -> DataFrame:
+def _repeated(df: DataFrame, table: str, key_name: str, columns: list[str], key: Column) -> DataFrame:
+    """Values of ``columns`` in several rows; only those are written as text."""
     return (
-        df.groupBy(key.alias("key"))
+        df.groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
-        .select(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"), "key", "rows")
+        .select(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"), key.alias("key"), "rows")
     )
 
 
 def duplicate_keys(ledger: Ledger) -> DataFrame:
     """Values of unique keys held by two or more rows, with their row counts."""
     return (
-        _repeated(ledger.places, "places", "place_id", place_key())
-        .unionByName(_repeated(ledger.places.where(F.col("name").isNotNull()), "places", "name", F.col("name")))
-        .unionByName(_repeated(ledger.meters, "meters", "meter_id", meter_key()))
-        .unionByName(_repeated(ledger.readings, "readings", "reading_key", readings_key()))
+        _repeated(ledger.places, "places", "place_id", ["place_id"], place_key())
+        .unionByName(_repeated(ledger.places.where(F.col("name").isNotNull()), "places", "name", ["name"], F.col("name")))
+        .unionByName(_repeated(ledger.meters, "meters", "meter_id", ["meter_id"], meter_key()))
+        .unionByName(_repeated(ledger.readings, "readings", "reading_key", READING_KEY, readings_key()))
     )
 
 
@@ -133,7 +137,7 @@ def restricted_keys(ledger: Ledger, retirements: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        ledger.readings.join(broadcast_if_small(proposed), "meter_id", "left_semi")
+        ledger.readings.join(proposed, "meter_id", "left_semi")
         .groupBy("meter_id")
         .agg(F.count(F.lit(1)).alias("readings"))
     )
@@ -177,8 +181,6 @@ def rollover_events(ledger: Ledger) -> DataFrame:
 def uncounted_gaps(ledger: Ledger) -> DataFrame:
     """Readings whose use is never counted: a series' first reading and every
     reading with no known reading exactly one month before."""
-    from pyspark.sql.window import Window
-
     from wattbook.functions.dates import NEXT_MONTH_MAX, NEXT_MONTH_MIN, month_key
 
     known = (
@@ -199,3 +201,15 @@ def uncounted_gaps(ledger: Ledger) -> DataFrame:
         .select("rdate", "meter_id", "zone", "previous_rdate")
         .dropDuplicates(["rdate", "meter_id", "zone"])
     )
+
+
+def implausible_use(ledger: Ledger, factor: int = 10) -> DataFrame:
+    """Report lines whose use is negative or over ``factor`` times what is usual for
+    their series: the median over all months, taken as at least 1."""
+    usual = F.median("diff").over(Window.partitionBy("meter_id", "zone"))
+    return (
+        consumption(ledger)
+        .withColumn("usual", usual)
+        .where((F.col("diff") < 0) | (F.col("diff") > factor * F.greatest("usual", F.lit(1.0))))
+        .select("rdate", "meter_id", "place_id", "zone", "pre_kwh", "cur_kwh", "diff", "energy", "usual")
+    )

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.dates import as_date, month_name
-from wattbook.functions.joins import broadcast_if_small
 from wattbook.functions.numbering import number_rows
 from wattbook.ledger import Ledger
 from wattbook.operators.consumption import consumption, meter_dimension
 
+# Tasks that share the rows of one place and month.
+PLACE_SALTS = 32
+
 ZONE_FIELDS = ["zone", "cur_kwh", "pre_kwh", "diff", "energy", "annotation"]
 
 
@@ -38,17 +40,22 @@ def nested_statement(ledger: Ledger, start, end) -> DataFrame:
     meters = lines.groupBy(
         "rdate", "place_id", "substation", "eic", "name",
         "meter_id", "model", "year", "serial", "digits", "ratio",
-    ).agg(zones.alias("zones"), F.count(F.lit(1)).cast("int").alias("lines"))
-    place_lines = lines.groupBy("rdate", "place_id").agg(F.count(F.lit(1)).cast("int").alias("place_lines"))
-    return meters.join(place_lines, ["rdate", "place_id"])
+    ).agg(zones.alias("zones"), F.count(F.lit(1)).cast("int").alias("lines")).checkpoint()
+    place_lines = meters.groupBy("rdate", "place_id").agg(F.sum("lines").cast("int").alias("place_lines"))
+    return join_places(meters, place_lines)
+
 
+def join_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` of meters with the columns of their place and month in ``places``.
 
-def statement_places(ledger: Ledger, start, end) -> DataFrame:
-    """``(rdate, place_id, name)`` of every place with report lines in the range."""
+    A place can hold a large share of all meters, so its rows are dealt to several
+    tasks by meter, and each of them gets the place.
+    """
+    salts = F.sequence(F.lit(0), F.lit(PLACE_SALTS - 1))
     return (
-        consumption(ledger, as_date(start), as_date(end))
-        .select("rdate", "place_id", "name")
-        .distinct()
+        rows.withColumn("_salt", F.pmod(F.xxhash64("meter_id"), F.lit(PLACE_SALTS)).cast("int"))
+        .join(places.withColumn("_salt", F.explode(salts)), ["rdate", "place_id", "_salt"])
+        .drop("_salt")
     )
 
 
@@ -56,8 +63,13 @@ def rank_places(ledger: Ledger, start, end, priority: DataFrame) -> DataFrame:
     """Number each month's places: listed names first in list order (a repeated name
     takes its last position), then the rest by name (a place without a name last);
     ties by place_id."""
+    return number_places(consumption(ledger, as_date(start), as_date(end)), priority)
+
+
+def number_places(lines: DataFrame, priority: DataFrame) -> DataFrame:
+    """:func:`rank_places` for the places of these report lines."""
     listed = priority.where(F.col("name").isNotNull()).groupBy("name").agg(F.max("position").alias("_pos"))
-    places = statement_places(ledger, start, end).join(broadcast_if_small(listed), "name", "left")
+    places = lines.select("rdate", "place_id", "name").distinct().join(listed, "name", "left")
     ranked = number_rows(
         places, [F.col("_pos").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("place_id")],
         groups=["rdate"], name="number",
@@ -68,31 +80,32 @@ def rank_places(ledger: Ledger, start, end, priority: DataFrame) -> DataFrame:
 def statement_lines(ledger: Ledger, start, end, priority: DataFrame) -> DataFrame:
     """The printed statement as data: zone lines with place numbers, row spans and
     first-row flags, then each month's total line."""
-    lines = consumption(ledger, as_date(start), as_date(end))
-    numbers = rank_places(ledger, start, end, priority).select("rdate", "place_id", "number")
-    zone_lines = lines.join(numbers, ["rdate", "place_id"])
+    lines = consumption(ledger, as_date(start), as_date(end)).checkpoint()
+    numbers = number_places(lines, priority).select("rdate", "place_id", "number")
+    zone_lines = join_places(lines, numbers)
     order = [
         F.col("number"), F.col("meter_id"), F.col("zone"), F.col("cur_kwh"), F.col("pre_kwh"),
         F.coalesce(F.col("annotation"), F.lit("")),
     ]
     numbered = number_rows(zone_lines, order, groups=["rdate"], name="line")
     place_spans = numbered.groupBy("rdate", "place_id").agg(
-        F.min("line").alias("_place_first"), F.count(F.lit(1)).cast("int").alias("_place_span")
-    )
+        F.min("line").alias("line"), F.count(F.lit(1)).cast("int").alias("_place_span")
+    ).drop("place_id")
     meter_spans = numbered.groupBy("rdate", "place_id", "meter_id").agg(
-        F.min("line").alias("_meter_first"), F.count(F.lit(1)).cast("int").alias("_meter_span")
-    )
-    place_first = F.col("line") == F.col("_place_first")
-    meter_first = F.col("line") == F.col("_meter_first")
+        F.min("line").alias("line"), F.count(F.lit(1)).cast("int").alias("_meter_span")
+    ).drop("place_id", "meter_id")
+    # Spans stand at their first line, which is unique in its month.
+    place_first = F.col("_place_span").isNotNull()
+    meter_first = F.col("_meter_span").isNotNull()
     body = (
-        numbered.join(place_spans, ["rdate", "place_id"])
-        .join(meter_spans, ["rdate", "place_id", "meter_id"])
+        numbered.join(place_spans, ["rdate", "line"], "left")
+        .join(meter_spans, ["rdate", "line"], "left")
         .select(
             "rdate", "line", F.lit(False).alias("is_total"), "number",
             place_first.alias("place_first"),
-            F.when(place_first, F.col("_place_span")).otherwise(F.lit(0)).alias("place_span"),
+            F.coalesce("_place_span", F.lit(0)).alias("place_span"),
             meter_first.alias("meter_first"),
-            F.when(meter_first, F.col("_meter_span")).otherwise(F.lit(0)).alias("meter_span"),
+            F.coalesce("_meter_span", F.lit(0)).alias("meter_span"),
             "name", "meter_id", "serial", "zone", "cur_kwh", "pre_kwh", "diff", "energy",
         )
     )

@@ -7,7 +7,7 @@ below and can be passed explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wattbook.functions.dates import as_date
 from wattbook.operators import consumption as C
@@ -77,8 +77,18 @@ def approx_reporting_meters_by_month_job(spark: SparkSession, location: str) ->
     return C.approx_reporting_meters_by_month(load_ledger(spark, location))
 
 
-def monthly_report_job(spark: SparkSession, location: str, month=REPORT_MONTH) -> DataFrame:
-    return C.monthly_report(load_ledger(spark, location), month)
+def monthly_report_job(spark: SparkSession, location: str, month=REPORT_MONTH,
+                       footer: Observation | None = None) -> DataFrame:
+    """The report of ``month``; ``footer`` holds its ``total`` once the rows were read."""
+    return C.monthly_report(load_ledger(spark, location), month, footer or Observation("footer"))
+
+
+def implausible_use_job(spark: SparkSession, location: str, factor: int = 10) -> DataFrame:
+    return quality.implausible_use(load_ledger(spark, location), factor)
+
+
+def gap_filled_consumption_job(spark: SparkSession, location: str) -> DataFrame:
+    return C.gap_filled_consumption(load_ledger(spark, location))
 
 
 def relative_report_job(spark: SparkSession, location: str, months: int = 0, years: int = 0) -> DataFrame:
@@ -101,7 +111,7 @@ def apply_draft_job(spark: SparkSession, location: str) -> DataFrame:
 
 def projected_total_job(spark: SparkSession, location: str) -> DataFrame:
     ledger = load_ledger(spark, location)
-    draft = cycle.apply_draft(ledger, read_feed(spark, location, "submissions"))
+    draft = cycle.draft_lines(ledger, read_feed(spark, location, "submissions"))
     return cycle.projected_total(ledger, draft)
 
 

@@ -18,7 +18,9 @@ from wattbook.plans import monthly_cycle
 from wattbook.plans.jobs import STATEMENT_END, STATEMENT_START
 from wattbook.session import new_work_path
 from wattbook.sources.history import import_history
-from wattbook.sources.ledger_io import LedgerStore, load_ledger, read_feed, read_table, table_path
+from wattbook.sources.ledger_io import (
+    LedgerStore, ledger_row_counts, load_ledger, read_feed, read_table, table_path,
+)
 
 
 # The last month that the catch-up closes.
@@ -38,6 +40,12 @@ def _month_readings(store: LedgerStore, month) -> DataFrame:
     return store.load().readings.where(F.col("rdate") == F.lit(month))
 
 
+def save_ledger_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Save the ledger as a new one at ``target``, which must not exist; count what it holds."""
+    saved = LedgerStore.create(load_ledger(spark, location), target or new_work_path(spark, "saved-ledger"))
+    return ledger_row_counts(saved.load())
+
+
 def upsert_readings_job(spark: SparkSession, location: str) -> DataFrame:
     store = working_store(spark, location)
     ledger = store.load()

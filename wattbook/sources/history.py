@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattbook.ledger import Ledger
 from wattbook.operators.quality import (
-    broken_rules, meter_key, meter_rules, place_key, place_rules, reading_rules, readings_key,
+    READING_KEY, broken_rules, meter_key, meter_rules, place_key, place_rules, reading_rules, readings_key,
 )
 from wattbook.sources.ledger_io import LedgerStore
 
@@ -59,14 +59,13 @@ def review_history(places: DataFrame, meters: DataFrame, readings: DataFrame) ->
     """Split history tables into accepted rows and rejects."""
     places = places.distinct()
     meters = meters.distinct()
-    readings = readings.distinct()
 
     place_rejects = (
         _rule_rejects(places, "places", place_key(), place_rules())
         .unionByName(_shared(places, "places", place_key(), F.col("place_id"), "duplicate_key"))
         .unionByName(_shared(places, "places", place_key(), F.col("name"), "name_not_unique"))
     )
-    good_places = _accepted(places, place_key(), place_rejects)
+    good_places = _accepted(places, place_key(), place_rejects).checkpoint()
 
     meter_orphans = meters.join(good_places.select("place_id"), "place_id", "left_anti").select(
         F.lit("meters").alias("table_name"), meter_key().alias("key"), F.lit("orphan").alias("rule")
@@ -76,17 +75,27 @@ def review_history(places: DataFrame, meters: DataFrame, readings: DataFrame) ->
         .unionByName(_shared(meters, "meters", meter_key(), F.col("meter_id"), "duplicate_key"))
         .unionByName(meter_orphans)
     )
-    good_meters = _accepted(meters, meter_key(), meter_rejects)
-
-    reading_orphans = readings.join(good_meters.select("meter_id"), "meter_id", "left_anti").select(
-        F.lit("readings").alias("table_name"), readings_key().alias("key"), F.lit("orphan").alias("rule")
-    )
-    reading_rejects = (
-        _rule_rejects(readings, "readings", readings_key(), reading_rules())
-        .unionByName(_shared(readings, "readings", readings_key(), readings_key(), "duplicate_key"))
-        .unionByName(reading_orphans)
+    good_meters = _accepted(meters, meter_key(), meter_rejects).checkpoint()
+
+    # One row for each key. If its smallest and largest values are equal, it is held by
+    # one row, however often that is repeated.
+    values = F.struct("kwh", "annotation")
+    keys = (
+        readings.groupBy(*READING_KEY).agg(F.min(values).alias("_low"), F.max(values).alias("_high"))
+        .join(good_meters.select("meter_id", F.lit(True).alias("_known")), "meter_id", "left")
+        .select(*READING_KEY, "_low.*", (~F.col("_low").eqNullSafe(F.col("_high"))).alias("_shared"),
+                F.col("_known").isNull().alias("_orphan"))
+        .checkpoint()
     )
-    good_readings = _accepted(readings, readings_key(), reading_rejects)
+    findings = F.array_compact(F.array(
+        F.when(F.col("_shared"), F.lit("duplicate_key")), F.when(F.col("_orphan"), F.lit("orphan"))))
+    reading_rejects = _rule_rejects(readings, "readings", readings_key(), reading_rules()).unionByName(
+        keys.where("_shared or _orphan").select(
+            F.lit("readings").alias("table_name"), readings_key().alias("key"),
+            F.explode(findings).alias("rule")))
+    good_readings = keys.where(
+        ~F.col("_shared") & ~F.col("_orphan") & (F.size(broken_rules(reading_rules())) == 0)
+    ).select(*readings.columns)
     rejects = place_rejects.unionByName(meter_rejects).unionByName(reading_rejects).distinct()
     return HistoryReview(good_places, good_meters, good_readings, rejects)
 
@@ -98,7 +107,6 @@ def import_history(places: DataFrame, meters: DataFrame, readings: DataFrame,
     review = review_history(places, meters, readings)
     spark = places.sparkSession
     period = spark.createDataFrame([(open_month,)], "open_month date")
-    # Rejects are materialised first: the accepted rows are defined by them.
     rejects = review.rejects.checkpoint()
     LedgerStore.create(Ledger(review.places, review.meters, review.readings, period), location)
     return rejects

@@ -49,6 +49,17 @@ def read_table(spark: SparkSession, location: str, table: str,
     return stored_df.select(*schema.fieldNames())
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``, in any store Spark can read."""
+    try:
+        spark.read.format("binaryFile").load(location)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+    return True
+
+
 def load_ledger(spark: SparkSession, location: str) -> Ledger:
     """Open the four ledger tables with their fixed schemas."""
     return Ledger(
@@ -100,8 +111,10 @@ class LedgerStore:
     # -- creating ---------------------------------------------------------
     @classmethod
     def create(cls, ledger: Ledger, location: str) -> "LedgerStore":
-        """Write a new ledger; refuses a location that already holds one."""
+        """Write a new ledger; refuses a location that exists, whatever it holds."""
         store = cls(ledger.spark, location)
+        if _exists(ledger.spark, location):
+            raise LedgerError(f"{location} exists already")
         # The period makes the ledger readable, so it comes last.
         for table, rows in (("places", ledger.places), ("meters", ledger.meters),
                             ("readings", ledger.readings), ("ledger_period", ledger.period)):

@@ -21,6 +21,7 @@ same files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +144,16 @@ def _held(spark: SparkSession, store: LedgerStore, name: str) -> DataFrame:
     return spark.read.schema(HELD_SCHEMA).parquet(table_path(store.location, name))
 
 
+def _was_held(spark: SparkSession, store: LedgerStore, batch_id: int) -> bool:
+    try:
+        held = _held(spark, store, "held_submissions")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+    return not held.where(F.col("batch_id") == batch_id).isEmpty()
+
+
 def process_submission_batch(store: LedgerStore, batch: DataFrame, batch_id: int) -> None:
     """One micro-batch: route rows by month, then store and close while complete.
 
@@ -156,10 +167,12 @@ def process_submission_batch(store: LedgerStore, batch: DataFrame, batch_id: int
     spark = batch.sparkSession
     month = store.load().open_month()
     rows = batch.select(*cycle.SUBMISSION_COLUMNS).withColumn("batch_id", F.lit(batch_id)).checkpoint()
-    for name, cond in (
-        ("late_submissions", F.col("rdate") < F.lit(month)),
-        ("held_submissions", F.col("rdate") >= F.lit(month)),
-    ):
+    routes = [("late_submissions", F.col("rdate") < F.lit(month)),
+              ("held_submissions", F.col("rdate") >= F.lit(month))]
+    # A replayed batch that was routed keeps its routes: its month may be closed by now.
+    if _was_held(spark, store, batch_id):
+        routes = []
+    for name, cond in routes:
         (rows.where(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(table_path(store.location, name)))
     while True:
