@@ -222,6 +222,22 @@ def test_personal_data_matches_plain_patterns(spark, docs):
     assert text[11] == "call <phone> or pay <card>" and text[0] is None
 
 
+def test_numbers_side_by_side_are_judged_one_by_one(spark):
+    # Invented numbers and a judge that knows cards by their checksum and phones by their form.
+    judge = personal_data.SpanJudge(
+        "if(f.digits = 16 and f.checksum = 1 or f.digits = 11 and f.brackets = 2, 1D, 0D)", 0.5)
+    cards, grouped = "4111111111111111 5500000000000004", "4111 1111 1111 1111 5500 0000 0000 0004"
+    texts = {
+        f"é {cards} end": [(2, 2, 18), (19, 2, 35)],
+        f"😀 {grouped}": [(2, 2, 21), (22, 2, 41)],
+        "+1 (234) 555-0199 190.137.223.204": [(0, 3, 17), (18, 1, 33)],
+        "1 " * 30 + cards: [(60, 2, 76), (77, 2, 93)],
+    }
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in personal_data.find_personal_data(frame, judge).collect():
+        assert set(texts[row.text]) <= {tuple(s) for s in row.spans}, row.text
+
+
 def test_judge_adds_what_resembles_checked_finds(spark):
     # Invented numbers: with a plus they are checked finds, without one the trees decide.
     rows = [f"call +1 (2{i:02d}) 555-{i:04d} now" for i in range(60)]

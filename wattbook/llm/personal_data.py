@@ -1,7 +1,8 @@
 """Personal data in texts: fixed formats, and candidates judged by boosted trees.
 
 Patterns with exact checks find e-mail addresses, IP addresses, card and phone
-numbers. Wider patterns propose everything that looks remotely like one of them.
+numbers. Wider patterns propose everything that looks remotely like one of them; where
+numbers stand side by side, each is proposed by itself.
 Gradient-boosted trees learn from the checked finds, by format and surroundings, which
 candidates are personal data too, and those above a calibrated threshold are added.
 
@@ -28,11 +29,16 @@ PATTERNS = {
     CARD: r"[0-9](?:[\x20-]?[0-9]){11,}+",
     PHONE: r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Anything like an address, spelled-out ones included, or a longer number.
-CANDIDATES = (
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,64}+(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]{2,64}+"
-    r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{2,64}+){0,8}+"
-    r"|(?<![0-9])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,40}+")
+# Anything like an address, spelled-out ones included, and runs of numbers, of which every
+# stretch of whole digit groups is a candidate.
+WIDE = {
+    "address":
+        r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,64}+(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]{2,64}+"
+        r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{2,64}+){0,8}+",
+    "run": r"(?<![0-9])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,40}+",
+}
+# Digits of a candidate; no kind of number has more.
+LEAST_DIGITS, MOST_DIGITS = 6, 19
 
 # Most texts whose candidates the trees learn from, those with the smallest hashes.
 SAMPLE_TEXTS = 20_000
@@ -56,6 +62,11 @@ FEATURES = {
     "named": "if(lower(c.before) rlike 'phone|tel|call|fax|mail|card|contact|address', 1, 0)",
 }
 
+# The kind of a candidate that is added.
+KIND_OF = (
+    "case when c.value rlike '[A-Za-z]' then 0 when c.value rlike '^[0-9]{1,3}([.][0-9]{1,3}){3}$' then 1"
+    " when c.value not rlike '[+(]' and length(regexp_replace(c.value, '[^0-9]', '')) >= 12 then 2 else 3 end")
+
 
 def find_spans(texts: DataFrame, patterns: dict[str, str], text_column: str) -> DataFrame:
     """``texts`` with an array column for each pattern: ``start`` and ``end`` in code
@@ -104,19 +115,57 @@ def _checked(kind: str) -> Column:
                            s["end"].alias("end")))
 
 
+def _number_candidates() -> str:
+    """For each span of ``run``, an array of the stretches of digit groups that start in it.
+
+    They overlap, and may end behind the run's own end, where only its length was limited.
+    """
+    reach = 3 * (MOST_DIGITS + 1)
+    return f"""
+        transform(transform(transform(run,
+          s -> struct(s.start as start, length(s.value) as size, least(20, s.start) as lead,
+                      substring(_text, greatest(1, s.start - 19),
+                                least(20, s.start) + length(s.value) + {reach}) as near)),
+          r -> struct(r.start as start, r.size as size, r.lead as lead, r.near as near, concat(' ', regexp_extract(substring(r.near, r.lead + 1),
+                      '^[+(]?[0-9](?:[ ().-]{{0,2}}+[0-9])*+', 0), ' ') as digits)),
+          r -> flatten(transform(
+            filter(sequence(1, r.size), p -> substring(r.digits, p, 2) rlike '^[^0-9][0-9]'),
+            p -> transform(
+              filter(sequence(p, least(p + {reach}, length(r.digits) - 2)),
+                     q -> substring(r.digits, q + 1, 2) rlike '^[0-9][^0-9]'
+                          and length(translate(substring(r.digits, p + 1, q - p + 1), ' ().-', ''))
+                              between {LEAST_DIGITS} and {MOST_DIGITS}),
+              q -> transform(array(if(substring(r.digits, p, 1) in ('+', '('), p - 1, p)), o -> struct(
+                r.start + o - 1 as start, r.start + q as end,
+                substring(r.digits, o + 1, q - o + 1) as value,
+                substring(r.near, greatest(1, r.lead + o - 20), least(20, r.lead + o - 1)) as before,
+                substring(r.near, r.lead + q + 1, 1) as after))[0]))))"""
+
+
 def _with_candidates(docs: DataFrame, text_column: str) -> DataFrame:
-    """``docs`` with ``base``, the checked spans in order, and ``candidates`` that
-    overlap none of them or (``known``) are such."""
+    """``docs`` with ``base``, the checked spans in order, and ``candidates``: an array for
+    each place, whose candidates may overlap each other and checked spans.
+
+    A candidate is ``known`` if a checked span covers it, ``touching`` if one overlaps it,
+    and ``whole`` if it is one.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    found = find_spans(docs.withColumn("_text", text), {**PATTERNS, "wide": CANDIDATES}, "_text")
+    found = find_spans(docs.withColumn("_text", text), PATTERNS | WIDE, "_text")
     checked = [_checked(kind) for kind in KINDS]
     return found.withColumn("base", F.sort_array(F.concat(*checked))).drop(*KINDS).withColumn(
-        "candidates", F.expr("""
-            transform(wide, s -> struct(
-              s.start as start, s.end as end, s.value as value,
-              substring(_text, greatest(1, s.start - 19), least(20, s.start)) as before,
-              substring(_text, s.end + 1, 1) as after,
-              exists(base, b -> b.start < s.end and s.start < b.end) as known))""")).drop("wide")
+        "candidates", F.expr(f"""
+            transform(
+              concat(
+                transform(address, s -> array(struct(
+                  s.start as start, s.end as end, s.value as value,
+                  substring(_text, greatest(1, s.start - 19), least(20, s.start)) as before,
+                  substring(_text, s.end + 1, 1) as after))),
+                {_number_candidates()}),
+              place -> transform(place, s -> struct(
+                s.start as start, s.end as end, s.value as value, s.before as before, s.after as after,
+                exists(base, b -> b.start <= s.start and s.end <= b.end) as known,
+                exists(base, b -> b.start < s.end and s.start < b.end) as touching,
+                exists(base, b -> b.start = s.start and s.end = b.end) as whole)))""")).drop(*WIDE)
 
 
 def _tree_sql(lines: list[str]) -> str:
@@ -147,8 +196,9 @@ def fit_judge(docs: DataFrame, text_column: str = "text", sample: int = SAMPLE_T
     chosen = texts.withColumn("_h", F.xxhash64("_t")).orderBy("_h").limit(sample)
     features = ", ".join(f"cast({sql} as double) as {name}" for name, sql in FEATURES.items())
     rows = (
-        _with_candidates(chosen, "_t").select("_h", F.explode("candidates").alias("c"))
-        .selectExpr("pmod(_h, 4) = 0 as held_out", "cast(c.known as double) as label",
+        _with_candidates(chosen, "_t").select("_h", F.explode(F.flatten("candidates")).alias("c"))
+        .filter("c.whole or not c.known")
+        .selectExpr("pmod(_h, 4) = 0 as held_out", "cast(c.whole as double) as label",
                     f"struct({features}) as f").select("held_out", "label", "f", "f.*")
     ).persist()
     try:
@@ -176,15 +226,18 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge, text_column: str = "te
     """
     features = ", ".join(f"cast({sql} as double) as {name}" for name, sql in FEATURES.items())
     own = docs.select(F.struct("*").alias("_row"), F.col(text_column).alias("_source"))
+    # Of candidates that overlap at one place, those clear of checked spans come first, then
+    # the best, then the longest.
     judged = _with_candidates(own, "_source").withColumn("added", F.expr(f"""
-        transform(
-          filter(transform(filter(candidates, c -> not c.known),
-                           c -> struct(c.start as start, c.end as end, struct({features}) as f)),
-                 x -> exists(array(x.f), f -> {judge.score} > {judge.threshold!r}D)),
-          x -> struct(x.start as start,
-                      case when x.f.at_signs = 1 then 0 when x.f.dots = 3 then 1
-                           when x.f.digits >= 12 and x.f.brackets = 0 then 2 else 3 end as kind,
-                      x.end as end))"""))
+        flatten(transform(candidates, place -> aggregate(
+          sort_array(filter(
+            transform(filter(place, c -> not c.known), c -> struct(
+              c.touching as touching, -transform(array(struct({features})), f -> {judge.score})[0] as rank,
+              c.start - c.end as size, c.start as start, {KIND_OF} as kind, c.end as end)),
+            x -> -x.rank > {judge.threshold!r}D)),
+          cast(array() as array<struct<start: int, kind: int, end: int>>),
+          (kept, x) -> if(exists(kept, k -> k.start < x.end and x.start < k.end), kept,
+                          array_append(kept, struct(x.start as start, x.kind as kind, x.end as end))))))"""))
     return judged.select("_row.*", F.col("base").alias("base_spans"),
                          F.sort_array(F.concat("base", "added")).alias("spans"))
 
