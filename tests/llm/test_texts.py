@@ -187,18 +187,20 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert abs(np.mean(errors)) < 0.06
 
 
+def plain_luhn(digits):
+    """What the checksum of a card number leaves over; 0 for a valid one."""
+    doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10
+
+
 def plain_spans(text):
     def digits(value):
         return re.sub("[^0-9]", "", value)
 
-    def luhn(value):
-        doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(value))]
-        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
-
     checks = [
         (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
         (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: max(map(int, v.split("."))) < 256),
-        (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and not plain_luhn(digits(v))),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)]
     return sorted((m.start(), kind, m.end()) for kind, (pattern, passes) in enumerate(checks)
                   for m in re.finditer(pattern, text or "") if passes(m[0]))
@@ -247,6 +249,35 @@ def test_judge_adds_what_resembles_checked_finds(spark):
     new = spark.createDataFrame([("call 1 (234) 555-0100 now",), ("item 12-0007-7 of 001234",)], "text string")
     found = {r.text: len(r.spans) for r in personal_data.find_personal_data(new, judge).collect()}
     assert found["item 12-0007-7 of 001234"] == 0
+    assert found["call 1 (234) 555-0100 now"] == 1
+
+
+def test_judge_finds_common_formats_that_no_check_knows(spark):
+    # Invented numbers and addresses; most phones lack the plus sign that the checks need.
+    rows = [f"call +1 (2{i:02d}) 555-{i:04d} or me{i}@mail.example.com" for i in range(60)]
+    rows += [f"ring 1 (3{i % 100:02d}) 555-{i:04d} today" for i in range(400)]
+    rows += [f"item 12-{i:04d}-7 of {i:06d}, order {7 * 10**9 + i * 7919}, 2024-01-{i % 28 + 1:02d} 10" for i in range(200)]
+    frame = spark.createDataFrame([(t,) for t in rows], "text string")
+    found = personal_data.find_personal_data(frame, personal_data.fit_judge(frame)).collect()
+    assert all([(s.start, s.kind, s.end) for s in r.spans] == [(5, 3, 21)] for r in found if r.text[:4] == "ring")
+    assert not any(r.spans for r in found if r.text[:4] == "item")
+    spelled = spark.createDataFrame([("write me (at) mail (dot) example (dot) com",)], "text string")
+    added = personal_data.find_personal_data(spelled, personal_data.fit_judge(frame)).first().spans
+    assert [tuple(s) for s in added] == [(6, 0, 42)]
+
+
+def test_judge_finds_cards_side_by_side(spark):
+    # Invented numbers: those that pass the checksum are cards, the others are not.
+    def luhn_digit(number):
+        return next(d for d in "0123456789" if not plain_luhn(number + d))
+
+    cards = [number + luhn_digit(number) for number in (str(4 * 10**14 + i * 7919 ** 3) for i in range(201))]
+    other = [card[:-1] + str((int(card[-1]) + 1) % 10) for card in cards]
+    rows = [f"pay {card} or {wrong}" for card, wrong in zip(cards, other)]
+    judge = personal_data.fit_judge(spark.createDataFrame([(t,) for t in rows], "text string"))
+    new = spark.createDataFrame([(f"{cards[3]} {cards[8]}",), (f"{other[3]} {other[8]}",)], "text string")
+    found = [[tuple(s) for s in r.spans] for r in personal_data.find_personal_data(new, judge).collect()]
+    assert found == [[(0, 2, 16), (17, 2, 33)], []]
 
 
 def test_quality_grades_on_held_out_documents(spark, empty):

@@ -3,8 +3,10 @@
 Patterns with exact checks find e-mail addresses, IP addresses, card and phone
 numbers. Wider patterns propose everything that looks remotely like one of them; where
 numbers stand side by side, each is proposed by itself.
-Gradient-boosted trees learn from the checked finds, by format and surroundings, which
-candidates are personal data too, and those above a calibrated threshold are added.
+Gradient-boosted trees learn by format and surroundings which candidates are personal
+data too, and those above a calibrated threshold are added. They learn from checked finds,
+also written in ways that the checks miss, and from numbers known to be harmless.
+Candidates of which neither is known have no part in it, however common they are.
 
 Texts are searched with built-in expressions within their row, so nothing is
 shuffled; the trees are applied as one SQL expression.
@@ -44,7 +46,7 @@ LEAST_DIGITS, MOST_DIGITS = 6, 19
 SAMPLE_TEXTS = 20_000
 TREES = 10
 DEPTH = 3
-# The threshold lets through at most this share of candidates that no check confirms.
+# The threshold lets through at most this share of the numbers known to be harmless.
 FALSE_SHARE = 0.01
 
 FEATURES = {
@@ -189,17 +191,58 @@ class SpanJudge:
     threshold: float
 
 
+# Other ways to write a checked find: without the plus sign, without the country code, and
+# spelled out. Each is also shown without the words before it.
+REWRITTEN = r"""
+    filter(array(
+      c.value,
+      if(c.value like '+%', substring(c.value, 2), null),
+      if(c.value like '+%', nullif(regexp_replace(c.value, '^[+][0-9]{1,3}[ .-]?(?=[(0-9])', ''), c.value), null),
+      if(c.value like '%@%', replace(replace(c.value, '@', ' (at) '), '.', ' (dot) '), null),
+      if(c.value like '%@%', replace(c.value, '@', '[at]'), null)), v -> v is not null)"""
+# Numbers that are no personal data: within a word, too short for a phone number, too long
+# for one and without a card's checksum, or a date. Others may be.
+HARMLESS = r"""
+    not c.touching and c.value not rlike '[A-Za-z]' and (
+      c.before rlike '[A-Za-z]$' or c.after rlike '^[A-Za-z]'
+      or length(regexp_replace(c.value, '[^0-9]', '')) < 9
+      or length(regexp_replace(c.value, '[^0-9]', '')) > 15
+         and not luhn_check(regexp_replace(c.value, '[^0-9]', ''))
+      or c.value rlike '^(19|20)[0-9]{2}([ .-])(0[1-9]|1[0-2])\\2([0-2][0-9]|3[01])( [0-9]{2}){0,3}$')"""
+# The same digits as a plain number of 9 to 15 digits, such as an order may have.
+PLAIN = r"""
+    transform(array(regexp_replace(c.value, '[^0-9]', '')), d -> substring(repeat(d, 3), 1, 9 + c.start % 7))[0]"""
+
+
+def _examples(found: DataFrame, *keep: str) -> DataFrame:
+    """The candidates of known truth: ``label`` is 1 for personal data and 0 for harmless
+    numbers, ``f`` has the features."""
+    features = ", ".join(f"cast({sql} as double) as {name}" for name, sql in FEATURES.items())
+    return (
+        found.select(*keep, F.explode(F.flatten("candidates")).alias("c"))
+        .selectExpr(*keep, f"""
+            explode(case
+              when c.whole then flatten(transform({REWRITTEN}, v -> array(
+                struct(1D as label, v as value, c.before as before, c.after as after),
+                struct(1D as label, v as value, ' ' as before, ' ' as after))))
+              when {HARMLESS} then array(
+                struct(0D as label, c.value as value, c.before as before, c.after as after),
+                struct(0D as label, {PLAIN} as value, ' ' as before, ' ' as after)) end) as c""")
+        # A plain number may happen to be a valid card number.
+        .filter("c.label = 1 or length(regexp_replace(c.value, '[^0-9]', '')) < 12"
+                " or not luhn_check(regexp_replace(c.value, '[^0-9]', ''))")
+        .selectExpr(*keep, "c.label as label", f"struct({features}) as f")
+    )
+
+
 def fit_judge(docs: DataFrame, text_column: str = "text", sample: int = SAMPLE_TEXTS) -> SpanJudge:
-    """Learn from the candidates in at most ``sample`` texts which ones resemble checked
-    finds. Without both kinds of candidates nothing will be added."""
+    """Learn from the candidates of known truth in at most ``sample`` texts what personal
+    data looks like. Without both kinds of them nothing will be added."""
     texts = docs.select(F.col(text_column).alias("_t")).filter(F.col("_t").rlike("[0-9@]|at[)\\]]"))
     chosen = texts.withColumn("_h", F.xxhash64("_t")).orderBy("_h").limit(sample)
-    features = ", ".join(f"cast({sql} as double) as {name}" for name, sql in FEATURES.items())
     rows = (
-        _with_candidates(chosen, "_t").select("_h", F.explode(F.flatten("candidates")).alias("c"))
-        .filter("c.whole or not c.known")
-        .selectExpr("pmod(_h, 4) = 0 as held_out", "cast(c.whole as double) as label",
-                    f"struct({features}) as f").select("held_out", "label", "f", "f.*")
+        _examples(_with_candidates(chosen, "_t"), "_h")
+        .select((F.pmod("_h", F.lit(4)) == 0).alias("held_out"), "label", "f", "f.*")
     ).persist()
     try:
         if rows.filter("not held_out").select("label").distinct().count() < 2:
