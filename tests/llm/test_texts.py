@@ -266,6 +266,25 @@ def test_judge_finds_common_formats_that_no_check_knows(spark):
     assert [tuple(s) for s in added] == [(6, 0, 42)]
 
 
+def test_judge_learns_from_different_texts_and_all_documents(spark):
+    # Invented numbers. The text that comes first by hash is repeated more often than the sample is large.
+    rows = [f"call +1 (2{i % 100:02d}) 555-{i:04d} now" for i in range(150)]
+    rows += [f"item 12-{i:04d}-7 of {i:06d}, order {7 * 10**9 + i * 7919}" for i in range(150)]
+    hashed = "select text, xxhash64(text) as h from {t} order by h"
+    order = spark.sql(hashed, t=spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    copies = spark.createDataFrame([(t,) for t in rows + [order[0].text] * 200], "text string")
+    phone = spark.createDataFrame([("call 1 (234) 555-0100 now",)], "text string")
+    judge = personal_data.fit_judge(copies, sample=100)
+    assert len(personal_data.find_personal_data(phone, judge).first().spans) == 1
+    # Parts of words that look like phones, in texts behind the sample only.
+    words = [(f"part x1 (3{i % 100:02d}) 555-{i:04d}y",) for i in range(300)]
+    behind = [r for r in spark.sql(hashed, t=spark.createDataFrame(words, "text string")).collect()
+              if r.h > order[100].h]
+    parts = spark.createDataFrame([(r.text,) for r in behind], "text string")
+    judge = personal_data.fit_judge(copies.union(parts), sample=100)
+    assert personal_data.find_personal_data(parts, judge).filter("size(spans) > 0").count() == 0
+
+
 def test_judge_finds_cards_side_by_side(spark):
     # Invented numbers: those that pass the checksum are cards, the others are not.
     def luhn_digit(number):

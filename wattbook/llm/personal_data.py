@@ -42,7 +42,7 @@ WIDE = {
 # Digits of a candidate; no kind of number has more.
 LEAST_DIGITS, MOST_DIGITS = 6, 19
 
-# Most texts whose candidates the trees learn from, those with the smallest hashes.
+# Most different texts whose candidates the trees learn from, those with the smallest hashes.
 SAMPLE_TEXTS = 20_000
 TREES = 10
 DEPTH = 3
@@ -236,27 +236,28 @@ def _examples(found: DataFrame, *keep: str) -> DataFrame:
 
 
 def fit_judge(docs: DataFrame, text_column: str = "text", sample: int = SAMPLE_TEXTS) -> SpanJudge:
-    """Learn from the candidates of known truth in at most ``sample`` texts what personal
-    data looks like. Without both kinds of them nothing will be added."""
+    """Learn from the candidates of known truth in at most ``sample`` different texts what
+    personal data looks like; all documents set the threshold. Without both kinds of
+    candidates nothing will be added."""
     texts = docs.select(F.col(text_column).alias("_t")).filter(F.col("_t").rlike("[0-9@]|at[)\\]]"))
-    chosen = texts.withColumn("_h", F.xxhash64("_t")).orderBy("_h").limit(sample)
-    rows = (
-        _examples(_with_candidates(chosen, "_t"), "_h")
-        .select((F.pmod("_h", F.lit(4)) == 0).alias("held_out"), "label", "f", "f.*")
-    ).persist()
+    hashed = texts.withColumn("_h", F.xxhash64("_t"))
+    # Only hashes are compared across all texts.
+    last = hashed.select("_h").distinct().orderBy("_h").limit(sample).agg(F.max("_h").alias("h")).first()["h"]
+    chosen = hashed.filter(F.col("_h") <= F.lit(last)).distinct()
+    rows = _examples(_with_candidates(chosen, "_t")).select("label", "f.*").persist()
     try:
-        if rows.filter("not held_out").select("label").distinct().count() < 2:
+        if rows.select("label").distinct().count() < 2:
             return SpanJudge("0D", 1.0)
         assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(assembled.filter("not held_out"))
-        trees = []
-        for tree, weight in zip(model.trees, model.treeWeights):
-            trees.append(f"{weight!r}D * {_tree_sql(tree.toDebugString.splitlines()[1:])}")
-        score = " + ".join(trees)
-        threshold = rows.filter("held_out and label = 0").selectExpr(
-            f"percentile({score}, {1 - FALSE_SHARE}) as t").first()["t"]
+        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(assembled)
     finally:
         rows.unpersist()
+    trees = []
+    for tree, weight in zip(model.trees, model.treeWeights):
+        trees.append(f"{weight!r}D * {_tree_sql(tree.toDebugString.splitlines()[1:])}")
+    score = " + ".join(trees)
+    threshold = _examples(_with_candidates(texts, "_t")).filter("label = 0").selectExpr(
+        f"percentile({score}, {1 - FALSE_SHARE}) as t").first()["t"]
     return SpanJudge(score, max(0.5, threshold or 0.0))
 
 
