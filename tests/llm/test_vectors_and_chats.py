@@ -32,6 +32,14 @@ def test_nearest_vectors_find_nine_of_ten(spark):
     assert len(found) == 300 and hits >= 0.9 * 300
 
 
+def test_smaller_ids_win_among_equal_distances(spark):
+    # Each vector has one 1 and is equally far from all others, more than a beam holds.
+    for n in (60, 200):
+        rows = [(i, [float(i == j) for j in range(n)], "") for i in range(n)]
+        found = nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") == 30).collect()
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == list(range(10))
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.0, 1.0], "")], VECTORS)
     rows = nearest_neighbours(few, F.col("vec_id") == 0).collect()

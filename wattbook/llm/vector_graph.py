@@ -211,8 +211,15 @@ def _answers(graph: VectorGraph, ids: list[list[int]], vectors: np.ndarray,
         for (query_id, _), point, near in zip(part, points, rows):
             near = near[near >= 0]
             scores = np.sqrt(np.square(vectors[near] - point).sum(axis=1))
-            # One more than k, as the query's own vector may be among them.
-            for row in np.argsort(scores, kind="stable")[:k + 1]:
+            # One more than k, as the query's own vector may be among them. Ids decide
+            # between equal distances, so all vectors at the last one are handed on.
+            last = np.sort(scores)[:k + 1][-1]
+            if len(near) < len(vectors) and scores.max() <= last:
+                # The beam ends among them; there may be more.
+                near = np.arange(len(vectors))
+                scores = np.sqrt(np.square(vectors - point).sum(axis=1))
+                last = np.sort(scores)[:k + 1][-1]
+            for row in np.flatnonzero(scores <= last):
                 answers += [(query_id, i, scores[row]) for i in ids[near[row]] if i != query_id]
     columns = zip(*answers) if answers else ([], [], [])
     types = (pa.int64(), pa.int64(), pa.float64())
