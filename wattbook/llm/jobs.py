@@ -13,6 +13,7 @@ from wattbook.session import new_work_path
 
 from . import (
     bit_groups,
+    collocations,
     packing,
     personal_data,
     piece_counts,
@@ -20,6 +21,7 @@ from . import (
     quality_grades,
     token_files,
     vector_graph,
+    vector_groups,
 )
 from .tables import read_table
 from .tokens import default_tokenizer
@@ -102,3 +104,17 @@ def personal_data_job(spark: SparkSession, location: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(personal_data.spans_text("base_spans"), 256).alias("base_sha256"),
         personal_data.spans_text("spans").alias("spans"))
+
+
+def collocations_job(spark: SparkSession, location: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its two parts, ``n`` all words of the language.
+    """
+    return collocations.collocations(read_table(spark, location, "documents")).withColumnRenamed("uses", "a")
+
+
+def vector_groups_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every vector's links at a cosine of at least 0.9, and the smallest id of its group."""
+    groups = vector_groups.near_vectors(read_table(spark, location, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
