@@ -98,7 +98,7 @@ def frequent_pairs(docs: DataFrame, minimum: int) -> np.ndarray:
 
 def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
     """Counts of the windows that start at each word: ``lang``, ``w1`` to ``w<longest>``
-    and ``uses``. Rows may repeat a window."""
+    and ``uses``."""
     table = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, minimum))
     names = [f"w{i}" for i in range(1, longest + 1)]
 
@@ -132,7 +132,9 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
             yield pa.record_batch(out, names=["lang", *names, "uses"])
 
     schema = ", ".join(f"{name} string" for name in ["lang", *names])
-    return docs.mapInArrow(count, f"{schema}, uses bigint")
+    # Summed before the rollup, which makes several rows of each.
+    return docs.mapInArrow(count, f"{schema}, uses bigint").groupBy("lang", *names).agg(
+        F.sum("uses").alias("uses"))
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, minimum: int = MINIMUM,

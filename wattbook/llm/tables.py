@@ -37,7 +37,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterat
             yield batch.slice(at, rows).columns
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], size: int = 8_000_000) -> Iterator[list[pa.Array]]:
+def text_batches(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator[list[pa.Array]]:
     """The columns of ``batches``, with about ``size`` bytes of text at a time.
 
     The text is the last column. A longer text comes by itself.
