@@ -4,10 +4,11 @@ One window starts at every word of a piece of text: the word and those after it,
 where the piece ends. Only these longest windows are counted. ROLLUP over their columns
 then sums ever shorter prefixes, which gives the count of every phrase of every length.
 
-A phrase can be frequent only if all its neighbouring pairs of words are. So a first pass
-counts pairs by a hash and marks the frequent ones in a bit table of fixed size, and
-windows are padded from the first rare pair on. Colliding hashes let some rare pairs
-through; they are counted like others and sorted out by their counts.
+A phrase can be frequent only if all shorter phrases in it are. So short phrases are first
+counted by a hash, one length after the other, and the frequent ones are marked in a bit
+table of fixed size; windows are padded from where they cannot be frequent any more.
+Colliding hashes let some rare phrases through; they are counted like others and sorted out
+by their counts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ MINIMUM = 30
 PART_PERCENT = 80
 TOP = 2000
 
-# Bits of the table of frequent pairs: 8 MB, whatever the corpus.
+# Bits of the table of frequent phrases: 8 MB, whatever the corpus.
 TABLE_BITS = 1 << 26
 _BITMAP_BITS = 8 * 4096     # bits of one bitmap of Spark's bitmap functions
 
@@ -58,48 +59,71 @@ class Words:
         self._hashes = [pd.util.hash_array(np.array(words.to_pylist(), dtype=object), categorize=False)
                         for words in (self.vocabulary, self.languages)]
 
-    def pairs(self) -> np.ndarray:
-        """Where a word is followed by another one of its piece."""
-        return np.flatnonzero((self.codes[:-1] >= 0) & (self.codes[1:] >= 0))
-
-    def pair_hashes(self, at: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of language, word and next word, the same in every task."""
+    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
+        """A 64-bit hash of the language and ``size`` words from each place ``at``, the same
+        in every task."""
         word, language = self._hashes
-        mixed = (word[self.codes[at]] * np.uint64(0x9E3779B97F4A7C15)) ^ word[self.codes[at + 1]]
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ language[self.language[at]]) * np.uint64(0x94D049BB133111EB)
-        return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
-
-
-def frequent_pairs(docs: DataFrame, minimum: int) -> np.ndarray:
-    """A bit table over hashes of pairs: set for every pair with ``minimum`` uses."""
+        mixed = language[self.language[at]]
+        for lead in range(size):
+            mixed = (mixed ^ word[self.codes[at + lead]]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        return mixed.view(np.int64)
+
+    def candidates(self, size: int, table: np.ndarray | None) -> np.ndarray:
+        """Where ``size`` words of one piece start that may be a frequent phrase, as far as
+        ``table`` knows the shorter ones."""
+        if table is None or size == 1:
+            inside = self.codes >= 0
+            for lead in range(1, size):
+                inside[:-lead] &= self.codes[lead:] >= 0
+                inside[-lead:] = False
+            return np.flatnonzero(inside)
+        frequent = np.zeros(len(self.codes) + 1, dtype=bool)
+        frequent[self.frequent(size - 1, table)] = True
+        return np.flatnonzero(frequent[:-1] & frequent[1:])
+
+    def frequent(self, size: int, table: np.ndarray) -> np.ndarray:
+        """Those of the candidates that ``table`` marks."""
+        at = self.candidates(size, table)
+        bit = self.hashes(at, size) % TABLE_BITS
+        return at[((table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)]
+
+
+def mark_frequent(docs: DataFrame, sizes: tuple[int, ...], minimum: int,
+                  table: np.ndarray | None) -> np.ndarray:
+    """``table`` with a bit set for every phrase of ``sizes`` words that has ``minimum`` uses."""
+    known = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, texts in text_batches(batches):
             words = Words(languages, texts)
-            hashes, uses = np.unique(words.pair_hashes(words.pairs()), return_counts=True)
-            yield pa.record_batch([pa.array(hashes), pa.array(uses)], names=["pair", "uses"])
+            found = [words.hashes(words.candidates(size, known.value), size) for size in sizes]
+            hashes, uses = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch([pa.array(hashes), pa.array(uses)], names=["phrase", "uses"])
 
     frequent = (
-        docs.mapInArrow(count, "pair bigint, uses bigint")
-        .groupBy("pair").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= minimum)
-        .select(F.pmod("pair", F.lit(TABLE_BITS)).alias("bit"))
+        docs.mapInArrow(count, "phrase bigint, uses bigint")
+        .groupBy("phrase").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= minimum)
+        .select(F.pmod("phrase", F.lit(TABLE_BITS)).alias("bit"))
     )
     # Bit positions count from 1 in these functions. At most 2,048 maps of 4 KB come back.
     maps = frequent.select(F.bitmap_bucket_number(F.col("bit") + 1).alias("map"),
                            F.bitmap_bit_position(F.col("bit") + 1).alias("at")).groupBy("map").agg(
         F.bitmap_construct_agg("at").alias("bits"))
-    table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
+    marked = np.zeros(TABLE_BITS // 8, dtype=np.uint8) if table is None else table.copy()
     for row in maps.collect():
         first = (row.map - 1) * _BITMAP_BITS // 8
-        table[first:first + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
-    return table
+        marked[first:first + len(row.bits)] |= np.frombuffer(row.bits, dtype=np.uint8)
+    return marked
 
 
 def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
     """Counts of the windows that start at each word: ``lang``, ``w1`` to ``w<longest>``
     and ``uses``."""
-    table = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, minimum))
+    marked = mark_frequent(docs, (1, 2), minimum, None)
+    for size in range(3, longest):
+        marked = mark_frequent(docs, (size,), minimum, marked)
+    table = docs.sparkSession.sparkContext.broadcast(marked)
     names = [f"w{i}" for i in range(1, longest + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,28 +131,23 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
 
         for languages, texts in text_batches(batches):
             words = Words(languages, texts)
-            at = words.pairs()
-            bit = words.pair_hashes(at) % TABLE_BITS
-            joined = np.zeros(len(words.codes) + longest, dtype=bool)
-            joined[at] = (table.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
-            starts = np.flatnonzero(words.codes >= 0)
-            columns, inside = [words.codes[starts]], np.ones(len(starts), dtype=bool)
-            group = words.language[starts] * len(words.vocabulary) + columns[0]
-            for lead in range(1, longest):
-                inside &= joined[starts + lead - 1]
-                following = np.full(len(starts), -1)
-                following[inside] = words.codes[starts[inside] + lead]
-                columns.append(following)
+            starts = words.candidates(1, None)
+            group, columns = words.language[starts], []
+            for lead in range(longest):
+                at = (words.frequent(lead + 1, table.value) if lead + 1 < longest
+                      else words.candidates(longest, table.value))
+                column = np.full(len(words.codes), -1)
+                column[at] = words.codes[at + lead]
+                columns.append(column[starts])
                 # Numbered again for each column, so that the numbers stay small.
-                group = pd.factorize(group)[0] * (len(words.vocabulary) + 1) + following + 1
-            group, distinct = pd.factorize(group)
-            first = np.empty(len(distinct), dtype=np.int64)
+                group = pd.factorize(group * (len(words.vocabulary) + 1) + columns[-1] + 1)[0]
+            first = np.zeros(group.max(initial=-1) + 1, dtype=np.int64)
             first[group] = np.arange(len(group))
             out = [words.languages.take(pa.array(words.language[starts[first]]))]
             for column in columns:
                 codes = column[first]
                 out.append(words.vocabulary.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
-            out.append(pa.array(np.bincount(group, minlength=len(distinct))))
+            out.append(pa.array(np.bincount(group, minlength=len(first))))
             yield pa.record_batch(out, names=["lang", *names, "uses"])
 
     schema = ", ".join(f"{name} string" for name in ["lang", *names])
