@@ -121,7 +121,7 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
     """Counts of the windows that start at each word: ``lang``, ``w1`` to ``w<longest>``
     and ``uses``."""
     marked = mark_frequent(docs, (1, 2), minimum, None)
-    for size in range(3, longest):
+    for size in range(3, longest + 1):
         marked = mark_frequent(docs, (size,), minimum, marked)
     table = docs.sparkSession.sparkContext.broadcast(marked)
     names = [f"w{i}" for i in range(1, longest + 1)]
@@ -134,8 +134,7 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
             starts = words.candidates(1, None)
             group, columns = words.language[starts], []
             for lead in range(longest):
-                at = (words.frequent(lead + 1, table.value) if lead + 1 < longest
-                      else words.candidates(longest, table.value))
+                at = words.frequent(lead + 1, table.value)
                 column = np.full(len(words.codes), -1)
                 column[at] = words.codes[at + lead]
                 columns.append(column[starts])
