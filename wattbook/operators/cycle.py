@@ -26,6 +26,7 @@ from wattbook.functions.registers import draft_diff, energy, stored_diff
 from wattbook.ledger import Ledger
 from wattbook.operators.consumption import consumption, meter_dimension, shown
 from wattbook.schemas import REPORT_COLUMNS
+from wattbook.session import checkpoint_root
 
 SERIES = ["meter_id", "zone"]
 SUBMISSION_COLUMNS = ["seq", "received_at", "rdate", "meter_id", "zone", "cur_kwh", "annotation"]
@@ -201,30 +202,30 @@ def checked_batch(ledger: Ledger, submissions: DataFrame, month: dt.date) -> Dat
     return in_open_month(submissions, month).withColumn("_broken", _broken_rules(month))
 
 
-def submission_rejects(ledger: Ledger, submissions: DataFrame,
-                       open_month: dt.date | None = None) -> DataFrame:
+def submission_rejects(ledger: Ledger, submissions: DataFrame, open_month: dt.date | None = None,
+                       due: DataFrame | None = None) -> DataFrame:
     """Rejected batch rows, one row per ``(seq, rule)``; valid rows for series that
-    are not due are rejected as ``not_due``."""
+    are not due are rejected as ``not_due``. ``due`` saves working out the due series."""
     month = _open(ledger, open_month)
     batch = checked_batch(ledger, submissions, month)
     broken = batch.where(F.size("_broken") > 0).select(
         "seq", "meter_id", "zone", F.explode("_broken").alias("rule")
     )
-    due = due_series(ledger, month).select(*SERIES)
-    not_due = (
-        batch.where(F.size("_broken") == 0)
-        .join(due, SERIES, "left_anti")
-        .select("seq", "meter_id", "zone", F.lit("not_due").alias("rule"))
-    )
+    valid = batch.where(F.size("_broken") == 0)
+    due = due if due is not None else due_series(ledger, month)
+    # One row per series first, so that a meter that submits often is compared once.
+    strangers = valid.select(*SERIES).distinct().join(due.select(*SERIES), SERIES, "left_anti")
+    not_due = valid.join(strangers, SERIES, "left_semi").select(
+        "seq", "meter_id", "zone", F.lit("not_due").alias("rule"))
     return broken.unionByName(not_due).dropDuplicates(["seq", "rule"])
 
 
-def winning_submissions(candidates: DataFrame) -> DataFrame:
-    """Per series, the candidate with the largest ``seq``."""
+def winning_submissions(candidates: DataFrame, key: list[str] = SERIES) -> DataFrame:
+    """Per ``key``, the candidate with the largest ``seq``."""
     return (
-        candidates.groupBy(*SERIES)
+        candidates.groupBy(*key)
         .agg(F.max_by(F.struct("cur_kwh", "annotation"), "seq").alias("_w"))
-        .select(*SERIES, F.col("_w.cur_kwh").alias("kwh"), F.col("_w.annotation").alias("annotation"))
+        .select(*key, F.col("_w.cur_kwh").alias("kwh"), F.col("_w.annotation").alias("annotation"))
     )
 
 
@@ -262,8 +263,7 @@ class SubmissionPlan:
     month: dt.date
     month_rows: DataFrame       # the open month's readings after the batch
     rejects: DataFrame          # as submission_rejects
-    invalid_rows: DataFrame     # batch rows that break a rule
-    due: DataFrame              # due series with their previous reading
+    due: DataFrame              # due series with their previous reading, checkpointed
 
 
 def plan_submission(ledger: Ledger, submissions: DataFrame, carry_forward: bool = False,
@@ -275,7 +275,9 @@ def plan_submission(ledger: Ledger, submissions: DataFrame, carry_forward: bool
     """
     month = _open(ledger, open_month)
     batch = checked_batch(ledger, submissions, month)
-    due = due_series(ledger, month)
+    # Saved first: all parts of the plan read it.
+    checkpoint_root(ledger.spark)
+    due = due_series(ledger, month).checkpoint()
     valid = batch.where(F.size("_broken") == 0)
     winners = winning_submissions(valid).join(due.select(*SERIES), SERIES, "left_semi")
     carried = None
@@ -289,8 +291,7 @@ def plan_submission(ledger: Ledger, submissions: DataFrame, carry_forward: bool
     return SubmissionPlan(
         month=month,
         month_rows=_store_winners(ledger, winners, month, carried),
-        rejects=submission_rejects(ledger, submissions, month),
-        invalid_rows=batch.where(F.size("_broken") > 0),
+        rejects=submission_rejects(ledger, submissions, month, due),
         due=due,
     )
 

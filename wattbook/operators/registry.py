@@ -14,12 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wattbook.functions.dates import shift_months
 from wattbook.functions.numbering import number_rows
 from wattbook.functions.text import blank, form_number, form_numbers
 from wattbook.ledger import Ledger
 from wattbook.operators.consumption import shown
+from wattbook.session import checkpoint_root
 
 METER_FIELDS = ["meter_id", "place_id", "active", "model", "year", "serial", "digits", "ratio"]
 
@@ -83,6 +85,38 @@ def meter_swaps(ledger: Ledger) -> DataFrame:
     )
 
 
+def meters_in_service(ledger: Ledger) -> DataFrame:
+    """Meters in service in each month, and how many started and ended in it.
+
+    A meter is in service from the month of its first reading on, a retired one until that
+    of its last. No month is left out up to the open month or the last reading.
+    """
+    spans = (
+        ledger.readings.groupBy("meter_id")
+        .agg(F.trunc(F.min("rdate"), "month").alias("first"), F.trunc(F.max("rdate"), "month").alias("last"))
+        .join(ledger.meters.select("meter_id", "active"), "meter_id")
+    )
+    # Each meter gives two events at most, which are summed by month before anything else.
+    events = F.inline(F.array(
+        F.struct(F.col("first").alias("rdate"), F.lit(1).alias("started"), F.lit(0).alias("ended"),
+                 F.col("last").alias("latest")),
+        F.struct(F.col("last").alias("rdate"), F.lit(0).alias("started"), F.when(F.col("active"), 0).otherwise(1)
+                 .alias("ended"), F.col("last").alias("latest"))))
+    checkpoint_root(ledger.spark)
+    changes = spans.select(events).groupBy("rdate").agg(
+        F.sum("started").alias("started"), F.sum("ended").alias("ended"), F.max("latest").alias("latest")
+    ).checkpoint()
+    end = F.greatest(F.max("latest"), F.trunc(F.lit(ledger.open_month()), "month"))
+    months = changes.agg(F.min("rdate").alias("start"), end.alias("end")).where("start is not null").select(
+        F.explode(F.sequence("start", "end", F.expr("interval 1 month"))).alias("rdate"))
+    # One row a month is left.
+    until = Window.orderBy("rdate").rowsBetween(Window.unboundedPreceding, 0)
+    started, ended = (F.coalesce(name, F.lit(0)) for name in ("started", "ended"))
+    return months.join(changes, "rdate", "left").select(
+        "rdate", (F.sum(started).over(until) - F.sum(ended).over(until) + ended).alias("meters"),
+        started.alias("started"), ended.alias("ended"))
+
+
 # --- retiring ----------------------------------------------------------------------
 
 def _requested_ids(retirements: DataFrame) -> DataFrame:

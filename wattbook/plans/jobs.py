@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wattbook.functions.dates import as_date
 from wattbook.operators import consumption as C
-from wattbook.operators import cycle, quality, registry, statement
+from wattbook.operators import corrections, cycle, forecast, quality, registry, statement
 from wattbook.operators.adhoc import query_line, query_lines
 from wattbook.sources.ledger_io import ledger_row_counts, load_ledger, read_feed
 
 # Default reporting windows of the monthly run.
 YEAR_START, YEAR_END = "2025-01-01", "2025-12-01"   # billing year
 REPORT_MONTH = "2025-06-01"                          # month of the sample report
+FORECAST_MONTH = "2025-12-01"                        # month of the sample forecast
 TOP_MONTH, TOP_K = "2025-12-01", 10                  # month and size of the top list
 STATEMENT_START, STATEMENT_END = "2025-10-01", "2025-12-01"  # statement quarter
 
@@ -91,6 +92,24 @@ def gap_filled_consumption_job(spark: SparkSession, location: str) -> DataFrame:
     return C.gap_filled_consumption(load_ledger(spark, location))
 
 
+def forecast_energy_by_meter_job(spark: SparkSession, location: str, month=FORECAST_MONTH) -> DataFrame:
+    return forecast.forecast_energy_by_meter(load_ledger(spark, location), month)
+
+
+def use_since_last_reading_job(spark: SparkSession, location: str) -> DataFrame:
+    return corrections.use_since_last_reading(
+        load_ledger(spark, location), read_feed(spark, location, "submissions"))
+
+
+def restate_closed_months_job(spark: SparkSession, location: str) -> DataFrame:
+    return corrections.restate_closed_months(
+        load_ledger(spark, location), read_feed(spark, location, "submissions"))
+
+
+def meters_in_service_job(spark: SparkSession, location: str) -> DataFrame:
+    return registry.meters_in_service(load_ledger(spark, location))
+
+
 def relative_report_job(spark: SparkSession, location: str, months: int = 0, years: int = 0) -> DataFrame:
     return C.relative_report(load_ledger(spark, location), months, years)
 

@@ -8,15 +8,19 @@ same batch twice gives the same month.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.dates import shift_months
-from wattbook.ledger import MissingReadingsError
+from wattbook.ledger import Ledger, LedgerError, MissingReadingsError
 from wattbook.operators import cycle, registry
-from wattbook.sources.ledger_io import LedgerStore, table_path
+from wattbook.operators.consumption import consumption
+from wattbook.sources.ledger_io import (
+    ONBOARDING_REJECTS, REJECTED_SUBMISSIONS, RETIREMENT_OUTCOMES, LedgerStore, table_path,
+)
 
 ROUND_LOG = "cycle_log"
 
@@ -32,30 +36,44 @@ class SubmitOutcome:
     rejects: DataFrame
 
 
-def submit_readings(store: LedgerStore, submissions: DataFrame, carry_forward: bool = False) -> SubmitOutcome:
-    """Validate the open month's batch, store the latest valid submission of each
-    due series, and close the month if the batch is clean and nothing is missing."""
-    ledger = store.load()
-    month = ledger.open_month()
+def _enter(store: LedgerStore, ledger: Ledger, month: dt.date, submissions: DataFrame,
+           carry_forward: bool = False, step: str | None = None) -> SubmitOutcome:
+    """Store the latest valid submission of each due series; the month stays open."""
     plan = cycle.plan_submission(ledger, submissions, carry_forward, month)
-    due = plan.due.checkpoint()
     rows = plan.month_rows.checkpoint()
     rejects = plan.rejects.checkpoint()
-    has_invalid = plan.invalid_rows.limit(1).count() > 0
-    store.replace_month(month, rows)
+    store.replace_month(month, rows, rejects, step)
     read_keys = rows.where(F.col("kwh").isNotNull()).select(*cycle.SERIES).distinct()
-    due_count = due.count()
-    stored = due.join(read_keys, cycle.SERIES, "left_semi").count()
-    closed = not has_invalid and stored == due_count
-    if closed:
-        store.write_open_month(shift_months(month, 1))
     return SubmitOutcome(
-        month=month, due=due_count, stored=stored,
+        month=month, due=plan.due.count(), stored=plan.due.join(read_keys, cycle.SERIES, "left_semi").count(),
         rejected=rejects.select("seq").distinct().count(),
-        closed=closed, month_rows=rows, rejects=rejects,
+        closed=False, month_rows=rows, rejects=rejects,
     )
 
 
+def _is_clean(rejects: DataFrame) -> bool:
+    """Whether no submission broke a rule; one for a series that is not due breaks none."""
+    return rejects.where(F.col("rule") != "not_due").isEmpty()
+
+
+def submit_readings(store: LedgerStore, submissions: DataFrame, carry_forward: bool = False,
+                    before_close: Callable[[SubmitOutcome], None] | None = None) -> SubmitOutcome:
+    """Validate the open month's batch, store the latest valid submission of each
+    due series, and close the month if the batch is clean and nothing is missing.
+
+    The new open month is written last, after ``before_close`` had the outcome.
+    """
+    ledger = store.load()
+    month = ledger.open_month()
+    outcome = _enter(store, ledger, month, submissions, carry_forward)
+    outcome.closed = outcome.stored == outcome.due and _is_clean(outcome.rejects)
+    if before_close:
+        before_close(outcome)
+    if outcome.closed:
+        store.write_open_month(shift_months(month, 1))
+    return outcome
+
+
 def close_month(store: LedgerStore) -> dt.date:
     """Move the open month on by one; raises :class:`MissingReadingsError` (and
     writes nothing) while a due series has no reading."""
@@ -91,28 +109,89 @@ def close_months_iteratively(store: LedgerStore, submissions: DataFrame, last_mo
         month = store.load().open_month()
         if month > last_month:
             break
-        outcome = submit_readings(store, cycle.in_open_month(submissions, month))
-        _log_round(store, outcome)
+        # Logged before the month closes, as the next run starts from the open month.
+        outcome = submit_readings(store, cycle.in_open_month(submissions, month),
+                                  before_close=lambda outcome: _log_round(store, outcome))
         if not outcome.closed:
             break
     return round_log(store)
 
 
-def retire_meters(store: LedgerStore, retirements: DataFrame) -> DataFrame:
+def retire_meters(store: LedgerStore, retirements: DataFrame, step: str | None = None) -> DataFrame:
     """Retire the requested meters; returns what became of each request."""
     ledger = store.load()
     outcomes = registry.retirement_outcomes(ledger, retirements).checkpoint()
-    store.replace_meters(registry.retire_meters(ledger, retirements))
+    store.replace_meters(registry.retire_meters(ledger, retirements), outcomes, step)
     return outcomes
 
 
-def onboard_meters(store: LedgerStore, requests: DataFrame) -> registry.OnboardingPlan:
+def onboard_meters(store: LedgerStore, requests: DataFrame, step: str | None = None) -> registry.OnboardingPlan:
     """Add the places, meters and opening readings of all valid requests at once.
 
     Requests that this store has already dealt with are skipped, so a stopped run can
-    be repeated. The plan's ``rejects`` name the refused requests.
+    be repeated. The plan's ``rejects`` name the refused requests; the store keeps them.
     """
-    new = requests.join(store.onboarded(), "seq", "left_anti")
-    plan = registry.plan_onboarding(store.load(), new)
-    store.add_onboarded(plan.places.drop("seq"), plan.meters, plan.readings, new)
+    ledger = store.load()
+    month = ledger.open_month()
+    new = requests.join(store.notes("requests", "seq bigint"), "seq", "left_anti")
+    plan = registry.plan_onboarding(ledger, new, month)
+    store.add_onboarded(shift_months(month, -1), plan.places.drop("seq"), plan.meters, plan.readings,
+                        new, plan.rejects, step)
     return plan
+
+
+@dataclass
+class MonthRun:
+    """The month's outcome. Everything is read from the store, so it is the same whether
+    the run went through at once or was stopped and repeated."""
+
+    month: dt.date
+    closed: bool
+    report: DataFrame                # consumption of the month, with place_id and active
+    onboarding_rejects: DataFrame    # seq, rule
+    rejected_submissions: DataFrame  # seq, meter_id, zone, rule
+    retirement_outcomes: DataFrame   # meter_id, outcome
+    missing: DataFrame               # due readings that keep the month open
+
+
+def run_month(store: LedgerStore, month: dt.date, requests: DataFrame, submissions: DataFrame,
+              retirements: DataFrame) -> MonthRun:
+    """Run one month from its first request to its close.
+
+    Installs the new meters, enters the readings, retires the replaced meters, so that the
+    last reading of each counts but a missing one blocks nothing, and closes the month if no
+    reading is missing and no submission was invalid.
+
+    Each step is one change of the store, which also records that the step is done. A
+    stopped run is repeated with the same inputs: it goes on after its last finished step.
+    A month that could not close stays as it is; to try again, submit the missing readings
+    and close it.
+    """
+    steps = {name: f"{month.isoformat()} {name}" for name in ("install", "enter", "retire", "close")}
+    done = store.finished_steps()
+    if not done.intersection(steps.values()) and store.load().open_month() != month:
+        raise LedgerError(f"{month} is not the open month")
+
+    if steps["install"] not in done:
+        onboard_meters(store, requests, steps["install"])
+    if steps["enter"] not in done:
+        _enter(store, store.load(), month, submissions, step=steps["enter"])
+    if steps["retire"] not in done:
+        retire_meters(store, retirements, steps["retire"])
+    ledger = store.load()
+    missing = cycle.missing_readings(ledger, month)
+    rejects = store.notes("rejected_submissions", REJECTED_SUBMISSIONS, month)
+    if steps["close"] not in done:
+        if _is_clean(rejects) and missing.isEmpty():
+            store.write_open_month(shift_months(month, 1), steps["close"])
+        else:
+            store.finish_step(steps["close"])
+        ledger = store.load()
+    return MonthRun(
+        month=month, closed=ledger.open_month() > month,
+        report=consumption(ledger, months=[month]),
+        onboarding_rejects=store.notes("onboarding_rejects", ONBOARDING_REJECTS),
+        rejected_submissions=rejects,
+        retirement_outcomes=store.notes("retirement_outcomes", RETIREMENT_OUTCOMES),
+        missing=missing,
+    )

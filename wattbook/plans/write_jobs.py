@@ -2,7 +2,7 @@
 
 The ledger at ``location`` is only read. Changes go to a store in ``work``, a folder that
 is new unless the caller names one; with the same folder, a stopped job goes on where it
-was. Rejected input is written beside the changes.
+was. Rejected input is kept with the change that refused it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from wattbook.operators import cycle, registry, statement
 from wattbook.plans import monthly_cycle
 from wattbook.plans.jobs import STATEMENT_END, STATEMENT_START
 from wattbook.session import new_work_path
+from wattbook.sources.comparison import compare_ledgers
 from wattbook.sources.history import import_history
 from wattbook.sources.ledger_io import (
     LedgerStore, ledger_row_counts, load_ledger, read_feed, read_table, table_path,
@@ -32,10 +33,6 @@ def working_store(spark: SparkSession, location: str, work: str | None = None) -
     return LedgerStore(spark, work or new_work_path(spark, "ledger"), base=location)
 
 
-def _keep_aside(store: LedgerStore, rows: DataFrame, name: str) -> None:
-    rows.write.mode("overwrite").parquet(table_path(store.location, name))
-
-
 def _month_readings(store: LedgerStore, month) -> DataFrame:
     return store.load().readings.where(F.col("rdate") == F.lit(month))
 
@@ -58,8 +55,7 @@ def upsert_readings_job(spark: SparkSession, location: str) -> DataFrame:
 def _submit(spark: SparkSession, location: str, carry_forward: bool) -> DataFrame:
     store = working_store(spark, location)
     month = store.load().open_month()
-    outcome = monthly_cycle.submit_readings(store, read_feed(spark, location, "submissions"), carry_forward)
-    _keep_aside(store, outcome.rejects, "rejected_submissions")
+    monthly_cycle.submit_readings(store, read_feed(spark, location, "submissions"), carry_forward)
     return _month_readings(store, month)
 
 
@@ -90,17 +86,29 @@ def close_months_iteratively_job(spark: SparkSession, location: str, work: str |
 
 def retire_meters_job(spark: SparkSession, location: str) -> DataFrame:
     store = working_store(spark, location)
-    outcomes = monthly_cycle.retire_meters(store, read_feed(spark, location, "retirements"))
-    _keep_aside(store, outcomes, "retirement_outcomes")
+    monthly_cycle.retire_meters(store, read_feed(spark, location, "retirements"))
     return store.load().meters
 
 
 def onboard_meters_job(spark: SparkSession, location: str) -> DataFrame:
     store = working_store(spark, location)
     requests = registry.normalize_onboarding_feed(read_feed(spark, location, "onboarding_feed"))
-    plan = monthly_cycle.onboard_meters(store, requests)
-    _keep_aside(store, plan.rejects, "onboarding_rejects")
-    return plan.added
+    return monthly_cycle.onboard_meters(store, requests).added
+
+
+def run_month_job(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Install, enter, retire and close in the open month; its report, and whether it closed.
+
+    The store in ``work`` keeps what was refused.
+    """
+    run = monthly_cycle.run_month(
+        working_store(spark, location, work),
+        read_table(spark, location, "ledger_period").first()[0],
+        registry.normalize_onboarding_feed(read_feed(spark, location, "onboarding_feed")),
+        read_feed(spark, location, "submissions"), read_feed(spark, location, "retirements"))
+    return run.report.select(
+        "rdate", "meter_id", "place_id", "active", "zone", "cur_kwh", "pre_kwh", "diff", "energy",
+        F.lit(run.closed).alias("closed"))
 
 
 def import_history_job(spark: SparkSession, location: str) -> DataFrame:
@@ -110,6 +118,17 @@ def import_history_job(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def compare_ledgers_job(spark: SparkSession, location: str) -> DataFrame:
+    """What importing the ledger as history and entering the open month's readings changes."""
+    source = load_ledger(spark, location)
+    month = source.open_month()
+    store = LedgerStore(spark, new_work_path(spark, "imported"))
+    import_history(source.places, source.meters, source.readings, month, store.location)
+    rows = cycle.upsert_readings(store.load(), read_feed(spark, location, "submissions"), month)
+    store.replace_month(month, rows)
+    return compare_ledgers(source, store.load())
+
+
 def _side_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     path = table_path(new_work_path(spark, name), name)
     rows.write.mode("errorifexists").parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -91,8 +91,8 @@ def ledger_row_counts(ledger: Ledger) -> DataFrame:
 
 
 # What the journal of a store records: the number of a change, what it does, the month
-# it is about, and the folder with its rows.
-JOURNAL = "number bigint, change string, month date, folder string"
+# it is about, the folder with its rows, and the step of a longer job that it completes.
+JOURNAL = "number bigint, change string, month date, folder string, step string"
 
 
 class LedgerStore:
@@ -100,7 +100,10 @@ class LedgerStore:
 
     The base is only read. A change first writes its rows to a new folder and then adds
     one row to the journal, which is a single file. So a change that stops half way
-    leaves the ledger as it was, and nothing is copied or overwritten.
+    leaves the ledger as it was, and nothing is copied or overwritten. What a change
+    refused, and other notes on it, lie in the same folder and so are kept or lost with it.
+
+    One writer at a time: if two record a change at once, the second one fails.
     """
 
     def __init__(self, spark: SparkSession, location: str, base: str | None = None):
@@ -115,10 +118,15 @@ class LedgerStore:
         store = cls(ledger.spark, location)
         if _exists(ledger.spark, location):
             raise LedgerError(f"{location} exists already")
+        # Range partitions keep each task on a contiguous slice of months and meters:
+        # few files per month, balanced tasks, sorted row groups.
+        readings = _typed(ledger.readings, "readings").repartitionByRange("rdate", "meter_id", "zone")
         # The period makes the ledger readable, so it comes last.
-        for table, rows in (("places", ledger.places), ("meters", ledger.meters),
-                            ("readings", ledger.readings), ("ledger_period", ledger.period)):
-            store._write(rows, table, store.location)
+        for table, writer in (("places", _typed(ledger.places, "places").write),
+                              ("meters", _typed(ledger.meters, "meters").write),
+                              ("readings", readings.write.partitionBy("rdate")),
+                              ("ledger_period", _typed(ledger.period, "ledger_period").write)):
+            writer.parquet(table_path(store.location, table))
         return store
 
     @classmethod
@@ -130,79 +138,121 @@ class LedgerStore:
         return cls.create(ledger, location)
 
     # -- reading ----------------------------------------------------------
-    def _changes(self) -> list:
+    def _changes(self) -> list[Row]:
         """The journal in order; it has one row for each write."""
         try:
             journal = self.spark.read.schema(JOURNAL).parquet(table_path(self.location, "journal"))
-            return sorted(journal.collect())
+            return sorted(journal.select("number", "change", "month", "folder", "step").collect(),
+                          key=lambda change: change.number)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             return []
 
     def load(self) -> Ledger:
-        """The ledger with all finished changes."""
+        """The ledger with all finished changes.
+
+        Only the last change of each month is read, so the plan stays as short as it is
+        after one change, however often a month was written.
+        """
         ledger = load_ledger(self.spark, self.base)
-        for _, change, month, folder in self._changes():
-            if change == "open_month":
-                ledger = ledger.with_open_month(month)
-            elif change == "month":
-                rows = read_table(self.spark, folder, "readings")
-                others = ledger.readings.where(~F.col("rdate").eqNullSafe(F.lit(month)))
-                ledger = ledger.with_tables(readings=others.unionByName(rows))
-            elif change == "meters":
-                ledger = ledger.with_tables(meters=read_table(self.spark, folder, "meters"))
-            else:
-                ledger = ledger.with_tables(**{
-                    table: getattr(ledger, table).unionByName(read_table(self.spark, folder, table))
-                    for table in ("places", "meters", "readings")})
-        return ledger
-
-    def onboarded(self) -> DataFrame:
-        """The requests (``seq``) that earlier onboarding in this store has dealt with."""
-        done = self.spark.createDataFrame([], "seq bigint")
-        for _, change, _, folder in self._changes():
-            if change == "onboarding":
-                done = done.union(self.spark.read.parquet(table_path(folder, "requests")))
-        return done
+        changes = self._changes()
+        months = {c.month: c for c in changes if c.change == "month"}
+        added = [c for c in changes if c.change == "onboarding"]
+        opened = [c.month for c in changes if c.change == "open_month"]
+        listed = [c for c in changes if c.change == "meters"]
+
+        meters, since = ledger.meters, 0
+        if listed:
+            meters, since = self._rows(listed[-1:], "meters"), listed[-1].number
+        readings = ledger.readings
+        if months:
+            replaced = F.col("rdate").isin([F.lit(month) for month in months])
+            readings = readings.where(~F.coalesce(replaced, F.lit(False)))
+        # A month written after an onboarding holds its opening readings already.
+        recent = [c for c in added if c.month not in months or c.number > months[c.month].number]
+        ledger = ledger.with_tables(
+            places=self._with_rows(ledger.places, added, "places"),
+            meters=self._with_rows(meters, [c for c in added if c.number > since], "meters"),
+            readings=self._with_rows(readings, [*months.values(), *recent], "readings"))
+        return ledger.with_open_month(opened[-1]) if opened else ledger
+
+    def _rows(self, changes: list[Row], table: str) -> DataFrame:
+        paths = [table_path(change.folder, table) for change in changes]
+        return self.spark.read.schema(LEDGER_TABLES[table]).parquet(*paths)
+
+    def _with_rows(self, rows: DataFrame, changes: list[Row], table: str) -> DataFrame:
+        return rows.unionByName(self._rows(changes, table)) if changes else rows
+
+    def notes(self, name: str, schema: str, month: dt.date | None = None) -> DataFrame:
+        """What changes noted under ``name``: for a month its last change only, else all."""
+        found = [c for c in self._changes() if c.folder and name in _note_names(c.change)]
+        if month:
+            found = [c for c in found if c.month == month][-1:]
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[table_path(c.folder, name) for c in found])
+
+    def finished_steps(self) -> set[str]:
+        """The steps of longer jobs that are done."""
+        return {change.step for change in self._changes() if change.step}
 
     # -- writing ----------------------------------------------------------
-    def _write(self, df: DataFrame, table: str, location: str) -> None:
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_TABLES[table].fields])
-        writer = rows.write
-        if table == "readings":
-            # Range partitions keep each task on a contiguous slice of months and
-            # meters: few files per month, balanced tasks, sorted row groups.
-            writer = rows.repartitionByRange("rdate", "meter_id", "zone").write.partitionBy("rdate")
-        writer.mode("errorifexists").parquet(table_path(location, table))
-
-    def _new_folder(self) -> str:
-        return f"{self.location}/changes/{uuid.uuid4().hex}"
-
-    def _record(self, change: str, month: dt.date | None = None, folder: str | None = None) -> None:
-        row = [(len(self._changes()) + 1, change, month, folder)]
-        self.spark.createDataFrame(row, JOURNAL).coalesce(1).write.mode("append").parquet(
-            table_path(self.location, "journal"))
-
-    def replace_month(self, month: dt.date, rows: DataFrame) -> None:
-        """Make ``rows`` the readings of ``month``; no other month is written."""
-        folder = self._new_folder()
-        self._write(rows, "readings", folder)
-        self._record("month", month, folder)
-
-    def replace_meters(self, meters: DataFrame) -> None:
-        folder = self._new_folder()
-        self._write(meters, "meters", folder)
-        self._record("meters", folder=folder)
-
-    def add_onboarded(self, places: DataFrame, meters: DataFrame, readings: DataFrame,
-                      requests: DataFrame) -> None:
-        """Add the rows of one onboarding all at once, with the ``seq`` of its requests."""
-        folder = self._new_folder()
-        for table, rows in (("places", places), ("meters", meters), ("readings", readings)):
-            self._write(rows, table, folder)
-        requests.select("seq").write.parquet(table_path(folder, "requests"))
-        self._record("onboarding", folder=folder)
-
-    def write_open_month(self, month: dt.date) -> None:
-        self._record("open_month", month)
+    def _record(self, change: str, month: dt.date | None = None, step: str | None = None,
+                **tables: DataFrame) -> None:
+        """Write ``tables`` to a new folder, then the change to the journal."""
+        folder = None
+        if tables:
+            folder = f"{self.location}/changes/{uuid.uuid4().hex}"
+            for table, rows in tables.items():
+                rows = _typed(rows, table) if table in LEDGER_TABLES else rows
+                rows.write.parquet(table_path(folder, table))
+        number = max((c.number for c in self._changes()), default=0) + 1
+        row = [(change, month, folder, step)]
+        # A folder for each number, so that two writers cannot take the same one.
+        self.spark.createDataFrame(row, "change string, month date, folder string, step string").coalesce(
+            1).write.parquet(f"{table_path(self.location, 'journal')}/number={number}")
+
+    def replace_month(self, month: dt.date, rows: DataFrame, rejects: DataFrame | None = None,
+                      step: str | None = None) -> None:
+        """Make ``rows`` the readings of ``month``; no other month is written. ``rejects``
+        are the submissions refused on the way (``REJECTED_SUBMISSIONS``)."""
+        if rejects is None:
+            rejects = self.spark.createDataFrame([], REJECTED_SUBMISSIONS)
+        self._record("month", month, step, readings=rows, rejected_submissions=rejects)
+
+    def replace_meters(self, meters: DataFrame, outcomes: DataFrame | None = None, step: str | None = None) -> None:
+        """Make ``meters`` the meters table; ``outcomes`` says what each request did."""
+        if outcomes is None:
+            outcomes = self.spark.createDataFrame([], RETIREMENT_OUTCOMES)
+        self._record("meters", step=step, meters=meters, retirement_outcomes=outcomes)
+
+    def add_onboarded(self, month: dt.date, places: DataFrame, meters: DataFrame, readings: DataFrame,
+                      requests: DataFrame, rejects: DataFrame, step: str | None = None) -> None:
+        """Add the rows of one onboarding all at once. Its ``readings`` are dated ``month``;
+        ``requests`` are the ``seq`` it dealt with, ``rejects`` those refused and why."""
+        self._record("onboarding", month, step, places=places, meters=meters, readings=readings,
+                     requests=requests.select("seq"), onboarding_rejects=rejects)
+
+    def write_open_month(self, month: dt.date, step: str | None = None) -> None:
+        self._record("open_month", month, step)
+
+    def finish_step(self, step: str) -> None:
+        """Note that a step is done which changes nothing."""
+        self._record("none", step=step)
+
+
+REJECTED_SUBMISSIONS = "seq bigint, meter_id bigint, zone int, rule string"
+ONBOARDING_REJECTS = "seq bigint, rule string"
+RETIREMENT_OUTCOMES = "meter_id bigint, outcome string"
+
+
+def _note_names(change: str) -> list[str]:
+    """The notes that each kind of change keeps."""
+    return {"month": ["rejected_submissions"], "meters": ["retirement_outcomes"],
+            "onboarding": ["requests", "onboarding_rejects"]}.get(change, [])
+
+
+def _typed(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with the columns and types of ``table``."""
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_TABLES[table].fields])

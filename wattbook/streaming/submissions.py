@@ -181,13 +181,8 @@ def process_submission_batch(store: LedgerStore, batch: DataFrame, batch_id: int
         held = cycle.in_open_month(_held(spark, store, "held_submissions"), month)
         plan = cycle.plan_submission(ledger, held.drop("batch_id"), open_month=month)
         month_rows = plan.month_rows.checkpoint()
-        due = plan.due.checkpoint()
-        rejects = plan.rejects.checkpoint()
-        store.replace_month(month, month_rows)
-        rejects.write.mode("overwrite").parquet(
-            table_path(store.location, "rejected_submissions") + f"/rdate={month.isoformat()}"
-        )
-        if cycle.unread_due_series(due, month_rows).limit(1).count():
+        store.replace_month(month, month_rows, plan.rejects)
+        if cycle.unread_due_series(plan.due, month_rows).limit(1).count():
             return
         store.write_open_month(shift_months(month, 1))
         # Without rows for a later month there is nothing that could complete it.
