@@ -70,9 +70,9 @@ def piece_counts_job(spark: SparkSession, location: str) -> DataFrame:
 
 def word_tokens_job(spark: SparkSession, location: str) -> DataFrame:
     """Digests of every document's word-level token ids and of the text they decode to."""
-    tokenizer = default_tokenizer(WORD_LEVEL)
-    encoded = prefix_bpe.encode_documents(read_table(spark, location, "documents"), tokenizer)
-    return prefix_bpe.decode_documents(encoded, tokenizer).select(
+    encoded = prefix_bpe.encode_documents(
+        read_table(spark, location, "documents"), default_tokenizer(WORD_LEVEL), decoded=True)
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import small_batches
+from .tables import text_batches
 from .tokens import byte_alphabet
 from .word_memo import WordMemo
 
@@ -31,6 +31,8 @@ from .word_memo import WordMemo
 _END = "\0"
 # Below this character nothing composes or changes class with Unicode versions.
 _PLAIN = "̀"
+# Pairs of tokens whose border is remembered, about 150 bytes each.
+_PAIRS = 200_000
 # Python splits words at these control characters, tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -99,7 +101,7 @@ class PrefixEncoder:
     def _encode_part(self, part: str) -> bytes:
         """Ids of one word in the byte alphabet."""
         stands = self._stands
-        if len(stands) > 2_000_000:
+        if len(stands) > _PAIRS:
             stands.clear()
         size = len(part) + 1
         last = [-1] * (size + 1)
@@ -161,21 +163,27 @@ def prefix_encoder(path: str) -> PrefixEncoder:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of whole texts.
+                     text_column: str = "text", decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of whole texts; if
+    asked for, also ``decoded``, the text that the ids stand for.
 
     A null or empty text has no ids. Every row gives one row, repeated or not; other
     columns are ignored.
     """
+    names = ["doc_id", "ids", "decoded"] if decoded else ["doc_id", "ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = prefix_encoder(tokenizer)
-        for doc_ids, texts in small_batches(batches):
-            ids = pa.array([encoder.encode(text) for text in texts.to_pylist()], pa.binary())
-            yield pa.record_batch([doc_ids, ids], names=["doc_id", "ids"])
+        for doc_ids, texts in text_batches(batches):
+            ids = [encoder.encode(text) for text in texts.to_pylist()]
+            columns = [doc_ids, pa.array(ids, pa.binary())]
+            if decoded:
+                # Here rather than in a step of its own, whose worker would load the file too.
+                columns.append(pa.array([encoder.decode(value) for value in ids], pa.string()))
+            yield pa.record_batch(columns, names=names)
 
     chosen = docs.select(F.col(id_column).cast("bigint"), F.col(text_column))
-    return chosen.mapInArrow(encode, "doc_id bigint, ids binary")
+    return chosen.mapInArrow(encode, "doc_id bigint, ids binary" + ", decoded string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -183,7 +191,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = prefix_encoder(tokenizer)
-        for doc_ids, ids in small_batches(batches):
+        for doc_ids, ids in text_batches(batches):
             texts = pa.array([encoder.decode(value) for value in ids.to_pylist()], pa.string())
             yield pa.record_batch([doc_ids, ids, texts], names=["doc_id", "ids", "decoded"])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 # Words kept per Python worker, about 150 bytes each.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 200_000
 
 
 class WordMemo(dict):
