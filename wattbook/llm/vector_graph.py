@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by a robust-pruned directed graph per shard.
 
 Vectors are dealt to shards of bounded size. A shard's graph grows in batches: a
-greedy beam search from one entry point proposes neighbours for each new vector,
+greedy beam search from spread-out entry points proposes neighbours for each new vector,
 and pruning keeps a neighbour only if no kept one is much closer to it. So edges
 stay few but lead in all directions. Queries are then searched in every shard with
 the same beam search, and the best of all shards remain.
@@ -30,6 +30,8 @@ BEAM = 64
 SLACK = 1.2
 # Queries take a wider beam, as there are few of them.
 QUERY_BEAM = 128
+# Vectors far from each other where searches start, so that no group is out of reach.
+ENTRIES = 256
 # Vectors searched together.
 BATCH = 512
 
@@ -39,17 +41,47 @@ class VectorGraph:
 
     def __init__(self, vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM,
                  slack: float = SLACK):
-        self.vectors = vectors.astype(np.float32)
+        # Around their mean and at size one, so that single precision is enough.
+        self.centre = vectors.mean(axis=0)
+        self.scale = np.abs(vectors - self.centre).max() or 1.0
+        self.vectors = self._placed(vectors)
         self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.degree, self.beam, self.slack = degree, beam, slack * slack
         self.edges = np.full((len(vectors), degree), -1, dtype=np.int32)
-        # Rows come in arbitrary order; the first is the entry point.
+        self.entries = self._spread_out(min(ENTRIES, len(vectors)))
+        # Rows come in arbitrary order.
         done = 1
         while done < len(vectors):
             new = np.arange(done, min(len(vectors), done + min(done, BATCH)))
-            found, distances = self.search(self.vectors[new])
+            found, distances = self._search(self.vectors[new], beam)
             self._link(new, found, distances)
             done = new[-1] + 1
+        self._reach_all()
+
+    def _placed(self, vectors: np.ndarray) -> np.ndarray:
+        return ((vectors - self.centre) / self.scale).astype(np.float32)
+
+    def _spread_out(self, n: int) -> np.ndarray:
+        """``n`` rows, each the farthest from those before it."""
+        chosen, nearest = [0], np.full(len(self.vectors), np.inf)
+        while len(chosen) < n:
+            nearest = np.minimum(nearest, np.square(self.vectors - self.vectors[chosen[-1]]).sum(axis=1))
+            chosen.append(int(nearest.argmax()))
+        return np.unique(chosen)
+
+    def _reach_all(self) -> None:
+        """Add entries until edges lead from them to every row."""
+        reached, front = np.zeros(len(self.vectors), dtype=bool), self.entries
+        while True:
+            reached[front] = True
+            front = np.unique(self.edges[front])
+            front = front[front >= 0]
+            front = front[~reached[front]]
+            if not len(front):
+                if reached.all():
+                    return
+                front = np.array([reached.argmin()])
+                self.entries = np.append(self.entries, front)
 
     def _distances(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """From each query to each of its own ``rows``; infinite for a missing row."""
@@ -57,18 +89,23 @@ class VectorGraph:
         squares = np.einsum("ij,ij->i", queries, queries)[:, None] + self.squares[rows]
         return np.where(rows < 0, np.inf, np.maximum(squares - 2 * dots, 0))
 
-    def search(self, queries: np.ndarray, beam: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that a beam search finds for each query, nearest first, and their
-        distances; -1 and infinity fill up."""
-        beam = beam or self.beam
-        queries = queries.astype(np.float32)
+    def search(self, points: np.ndarray, beam: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that a beam search finds for each point, nearest first, and their squared
+        distances at the graph's scale; -1 and infinity fill up."""
+        return self._search(self._placed(points), beam or self.beam)
+
+    def _search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         n = len(queries)
         rows = np.full((n, beam), -1, dtype=np.int32)
-        rows[:, 0] = 0
-        distances = self._distances(queries, rows)
+        distances = np.full((n, beam), np.inf, dtype=np.float32)
+        apart = self.squares[self.entries] - 2 * queries @ self.vectors[self.entries].T
+        apart = np.maximum(apart + np.einsum("ij,ij->i", queries, queries)[:, None], 0)
+        first = np.argsort(apart, axis=1, kind="stable")[:, :beam]
+        rows[:, :first.shape[1]] = self.entries[first]
+        distances[:, :first.shape[1]] = np.take_along_axis(apart, first, 1)
         open_ = rows >= 0
         seen = np.zeros((n, len(self.vectors)), dtype=bool)
-        seen[:, 0] = True
+        seen[:, self.entries] = True
         while len(active := np.flatnonzero(open_.any(axis=1))):
             nearest = open_[active].argmax(axis=1)
             open_[active, nearest] = False
