@@ -8,12 +8,18 @@ of any length stays spread out; its parts, in order of ``turn``, make up the tex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROMPT, CHOSEN, REJECTED = "prompt", "chosen", "rejected"
 
 
+def _escaped(text: str) -> Column:
+    """Text in which nothing reads as a marker: ``<|`` becomes ``<\\|``, and so on, so that
+    taking one backslash away again gives the text back."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def _turns(side: DataFrame) -> DataFrame:
     return side.filter("conv_id is not null and turn is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"),
@@ -22,10 +28,12 @@ def _turns(side: DataFrame) -> DataFrame:
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame,
                        learn_from: str = "assistant") -> DataFrame:
-    """``conv_id``, ``part`` (prompt, chosen or rejected), ``turn``, ``text`` and ``learn``.
+    """``conv_id``, ``part`` (prompt, chosen or rejected), ``turn``, ``text``, ``learn`` and
+    ``learn_start``.
 
     Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``. Only completions of the
-    role ``learn_from`` are marked to learn from. A missing role is that of a user, a null
+    role ``learn_from`` are marked to learn from, beginning with the character ``learn_start``
+    after the turn's header. Markers inside a role or text are escaped. A missing role is that of a user, a null
     text is empty, and rows without a conversation or turn are left out. If a turn is
     repeated, all its rows must agree to belong to the prompt. Equal conversations are
     all prompt; one without a partner is all completion.
@@ -40,11 +48,13 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame,
         .groupBy("conv_id").agg(F.min(F.when(F.col("difference") != 0, F.col("turn"))).alias("split"))
     )
     shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
+    header = F.concat(F.lit("<|"), _escaped("role"), F.lit("|>\n"))
+    learn = ~shared & (F.col("role") == learn_from)
     return (
         sides.join(split, "conv_id")
         .filter(~shared | (F.col("side") == CHOSEN))
         .select(
             "conv_id", F.when(shared, PROMPT).otherwise(F.col("side")).alias("part"), "turn",
-            F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("<|end|>\n")).alias("text"),
-            (~shared & (F.col("role") == learn_from)).alias("learn"))
+            F.concat(header, _escaped("text"), F.lit("<|end|>\n")).alias("text"),
+            learn.alias("learn"), F.when(learn, F.length(header)).alias("learn_start"))
     )

@@ -33,7 +33,7 @@ RATE = 0.05
 RIDGE = 6e-4
 
 
-_WORD = re.compile(r"(\W*)(.*?)(\W*)", re.DOTALL)
+_MARKS = re.compile(r"\W*")
 
 
 def _slot(feature: str) -> int:
@@ -42,7 +42,9 @@ def _slot(feature: str) -> int:
 
 def word_slots(word: str) -> tuple[int, ...]:
     """Weights of a word as written: for the word itself, and for unusual marks around it."""
-    before, core, after = _WORD.fullmatch(word).groups()
+    start = _MARKS.match(word).end()
+    end = len(word) - _MARKS.match(word[::-1]).end() if start < len(word) else start
+    before, core, after = word[:start], word[start:end], word[end:]
     slots = (_slot(core.lower()),) if core else ()
     return slots if before + after in ("", ".", ",") else (*slots, _slot(f"{before} {after}"))
 
@@ -126,7 +128,9 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int =
     # The sample's size is bounded, so it can go to every task and back to the driver.
     rated = (
         docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("_text"))
-        .join(F.broadcast(chosen), "doc_id").select("grade", "_text")
+        .join(F.broadcast(chosen), "doc_id")
+        # One text for each rating, also if its document is repeated.
+        .groupBy("doc_id", "grade").agg(F.min("_text").alias("_text")).select("grade", "_text")
         .mapInArrow(number, "grade int, slots array<int>").toArrow()
     )
     slots = rated["slots"].combine_chunks()

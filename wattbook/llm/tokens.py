@@ -16,6 +16,14 @@ _PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # both libraries split them alike; a text with others goes to the slower one.
 _UNSETTLED = re.compile("[԰-\U0010ffff]")
 
+# Long runs of white space, which the faster library cannot split.
+_SPACE = re.compile(r"\s{32,}+")
+_LONG = 10_000
+
+
+def _has_long_space(text: str) -> bool:
+    return len(text) > _LONG and any(m.end() - m.start() > _LONG for m in _SPACE.finditer(text))
+
 
 def default_tokenizer(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -54,7 +62,7 @@ class ByteLevelEncoder:
         if not text:
             return np.empty(0, dtype="<u4")
         if (text.isascii() or not _UNSETTLED.search(text)) and not any(
-                s in text for s in self._special):
+                s in text for s in self._special) and not _has_long_space(text):
             return self._merges.encode_to_numpy(text, disallowed_special=()).astype("<u4")
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
