@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattbook.schemas import SUBMISSIONS
 from wattbook.session import new_work_path
+from wattbook.sources.ledger_io import load_ledger
 from wattbook.streaming import submissions as S
 
 from .conftest import data_dir
@@ -51,3 +52,31 @@ def test_arrivals_count_each_seq_once(spark):
     subs = spark.read.parquet(f"{feed}/submissions.parquet")
     expected = {r.rdate: r.n for r in subs.groupBy("rdate").agg(F.countDistinct("seq").alias("n")).collect()}
     assert got == expected
+
+
+def _stop_after_first_batch(writer):
+    query = writer.trigger(processingTime="1 second").start()
+    while query.lastProgress is None:
+        time.sleep(0.2)
+    query.stop()
+
+
+def test_live_totals_and_sessions_survive_a_restart(spark):
+    feed = _split_feed(spark, 3)
+    ledger = load_ledger(spark, data_dir("sf0.001"))
+    work = new_work_path(spark, "live")
+
+    def writers():
+        stream = S.read_submission_stream(spark, feed, max_files_per_trigger=1)
+        return [S.live_consumption(stream, ledger, f"{work}/live", f"{work}/c1"),
+                S.contact_slots(stream, 24, f"{work}/slots", f"{work}/c2")]
+
+    for first, resumed in zip(writers(), writers()):
+        _stop_after_first_batch(first)
+        resumed.trigger(availableNow=True).start().awaitTermination()
+    recount = S.read_live_consumption(ledger, f"{work}/live").groupBy("rdate").agg(F.sum("energy").alias("total"))
+    totals = {tuple(r) for r in S.read_live_totals(spark, f"{work}/live").collect()}
+    assert len(totals) > 10 and totals == {tuple(r) for r in recount.collect()}
+    sessions = S.read_sessions(spark, f"{work}/slots", 24).agg(F.sum("submissions")).first()[0]
+    subs = spark.read.parquet(f"{feed}/submissions.parquet").where("meter_id is not null")
+    assert sessions == subs.select("seq").distinct().count()

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.dates import shift_months
 from wattbook.functions.registers import energy, stored_diff
 from wattbook.ledger import Ledger
 from wattbook.operators.consumption import consumption, meter_dimension
 from wattbook.operators.cycle import SERIES, submission_rules, winning_submissions
+from wattbook.session import checkpoint_root
 
 KEY = ["rdate", *SERIES]
 
@@ -45,13 +43,11 @@ def use_since_last_reading(ledger: Ledger, submissions: DataFrame) -> DataFrame:
     )
 
 
-def late_corrections(submissions: DataFrame, open_month: dt.date) -> DataFrame:
-    """The latest valid submission of each reading dated before the open month."""
-    late = submissions.where(F.col("rdate") < F.lit(open_month))
-    rules = [cond for name, cond in submission_rules(open_month) if name != "wrong_day_in_date"]
-    for broken in [*rules, F.dayofmonth("rdate") != 1]:
-        late = late.where(~F.coalesce(broken, F.lit(False)))
-    return winning_submissions(late, KEY)
+def valid_submissions(submissions: DataFrame) -> DataFrame:
+    """The submissions that would be valid if the month of their date were open."""
+    for _, broken in submission_rules(F.trunc("rdate", "month")):
+        submissions = submissions.where(~F.coalesce(broken, F.lit(False)))
+    return submissions
 
 
 def restate_closed_months(ledger: Ledger, submissions: DataFrame) -> DataFrame:
@@ -61,7 +57,9 @@ def restate_closed_months(ledger: Ledger, submissions: DataFrame) -> DataFrame:
     use of that month and of the next. Energies are summed over the repeated lines of a key;
     NULL means that there is no line. The ledger stays as it is.
     """
-    corrections = late_corrections(submissions, ledger.open_month()).checkpoint()
+    late = submissions.where(F.col("rdate") < F.lit(ledger.open_month()))
+    checkpoint_root(ledger.spark)
+    corrections = winning_submissions(valid_submissions(late), KEY).checkpoint()
     # Only meters with a correction can change.
     meters = meter_dimension(ledger).join(corrections.select("meter_id").distinct(), "meter_id", "left_semi")
     stored = ledger.readings.join(corrections.select("meter_id").distinct(), "meter_id", "left_semi")

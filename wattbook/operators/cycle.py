@@ -179,7 +179,7 @@ def in_open_month(submissions: DataFrame, month: dt.date) -> DataFrame:
     )
 
 
-def submission_rules(month: dt.date) -> list[tuple[str, Column]]:
+def submission_rules(month: dt.date | Column) -> list[tuple[str, Column]]:
     """Named rules a submission must pass; a NULL value passes a named rule."""
     return [
         ("meter_id_null", F.col("meter_id").isNull()),
@@ -188,7 +188,7 @@ def submission_rules(month: dt.date) -> list[tuple[str, Column]]:
         ("kwh_not_valid", F.col("cur_kwh") < 0),
         ("zone_not_valid", ~F.col("zone").between(1, 3)),
         ("annotation_too_long", F.length("annotation") > 32),
-        ("wrong_day_in_date", F.col("rdate") != F.lit(month)),
+        ("wrong_day_in_date", F.col("rdate") != (month if isinstance(month, Column) else F.lit(month))),
     ]
 
 

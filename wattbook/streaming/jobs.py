@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattbook.plans.write_jobs import working_store
 from wattbook.session import new_work_path
+from wattbook.sources.ledger_io import load_ledger
 from wattbook.streaming import submissions as S
 
 
@@ -31,6 +32,27 @@ def stream_arrivals_by_month_job(spark: SparkSession, location: str, work: str |
     return S.read_arrivals(spark, f"{work}/out")
 
 
+def submission_sessions_job(spark: SparkSession, location: str, work: str | None = None,
+                            gap_hours: int = 24) -> DataFrame:
+    """Each meter's spells of contact; ``gap_hours`` without a submission end one."""
+    work = work or new_work_path(spark, "sessions")
+    stream = S.read_submission_stream(spark, location)
+    S.contact_slots(stream, gap_hours, f"{work}/slots", f"{work}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
+    return S.read_sessions(spark, f"{work}/slots", gap_hours)
+
+
+def stream_consumption_job(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Consumption from the open month on, with all submissions so far; ``<work>/live/totals``
+    holds each month's total."""
+    work = work or new_work_path(spark, "live-consumption")
+    ledger = load_ledger(spark, location)
+    S.live_consumption(S.read_submission_stream(spark, location), ledger, f"{work}/live", f"{work}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
+    return S.read_live_consumption(ledger, f"{work}/live").select(
+        "rdate", "meter_id", "zone", "place_id", "cur_kwh", "pre_kwh", "diff", "energy")
+
+
 def stream_readings_job(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     store = working_store(spark, location, work)
     stream = S.read_submission_stream(spark, location)

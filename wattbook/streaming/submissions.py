@@ -1,7 +1,6 @@
 """Structured Streaming over the submission feed.
 
-Three streams, each restartable from its checkpoint without losing or repeating
-rows:
+Streams that restart from their checkpoints without losing or repeating rows:
 
 * :func:`latest_submissions` keeps, in the state store, the latest submission
   (by ``seq``) of every ``(rdate, meter_id, zone)`` and writes the keys each
@@ -9,6 +8,9 @@ rows:
 * :func:`arrivals_by_month` counts, per reading month, distinct submissions and
   series and the first and last arrival, deduplicating redelivered copies by
   ``seq`` in state;
+* :func:`live_consumption` keeps the energy of open and later months current while their
+  readings still come in;
+* :func:`contact_slots` sums up when each meter was in contact;
 * :func:`stream_readings` runs the monthly cycle on a ledger store as rows
   arrive: rows for closed months go to a quarantine table, rows for later
   months wait in a side table, and the open month's rows are validated, stored
@@ -24,9 +26,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wattbook.functions.dates import shift_months
+from wattbook.ledger import Ledger
 from wattbook.operators import cycle
+from wattbook.operators.consumption import consumption
+from wattbook.operators.corrections import valid_submissions
 from wattbook.plans import monthly_cycle
 from wattbook.schemas import SUBMISSIONS
 from wattbook.sources.ledger_io import LedgerStore, table_path
@@ -69,14 +75,17 @@ LATEST_SCHEMA = (
 )
 
 
-def latest_submissions(stream: DataFrame, output: str, checkpoint: str):
-    """Start the stream that keeps the latest submission of each key."""
-    latest = (
-        stream.where(F.col("meter_id").isNotNull() & F.col("zone").isNotNull())
-        .groupBy(*KEY)
+def _latest_by_key(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*KEY)
         .agg(F.max_by(F.struct("seq", "received_at", "cur_kwh", "annotation"), "seq").alias("_w"))
         .select(*KEY, "_w.*")
     )
+
+
+def latest_submissions(stream: DataFrame, output: str, checkpoint: str):
+    """Start the stream that keeps the latest submission of each key."""
+    latest = _latest_by_key(stream.where(F.col("meter_id").isNotNull() & F.col("zone").isNotNull()))
     return (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -86,12 +95,7 @@ def latest_submissions(stream: DataFrame, output: str, checkpoint: str):
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
     """The current latest submission per key, from the change log of the stream."""
-    changes = spark.read.schema(LATEST_SCHEMA).parquet(output)
-    return (
-        changes.groupBy(*KEY)
-        .agg(F.max_by(F.struct("seq", "received_at", "cur_kwh", "annotation"), "seq").alias("_w"))
-        .select(*KEY, "_w.*")
-    )
+    return _latest_by_key(spark.read.schema(LATEST_SCHEMA).parquet(output))
 
 
 # --- arrivals per reading month --------------------------------------------------------------
@@ -132,6 +136,101 @@ def read_arrivals(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+# --- consumption before any month closes -----------------------------------------------------
+
+def live_consumption(stream: DataFrame, ledger: Ledger, output: str, checkpoint: str):
+    """Start the stream that keeps the latest valid reading of each series and month from the
+    open month on, and the total energy of each month.
+
+    A reading changes the use of its own month and of the next, so a micro-batch recounts
+    the totals of these months only.
+    """
+    month = ledger.open_month()
+    latest = _latest_by_key(valid_submissions(stream.where(F.col("rdate") >= F.lit(month))))
+    write_readings = _batch_writer(f"{output}/readings")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_readings(batch, batch_id)
+        changed = spark.read.schema(LATEST_SCHEMA).parquet(f"{output}/readings").where(
+            F.col("batch_id") == batch_id).select("rdate").distinct().collect()
+        months = {shift_months(row.rdate, n) for row in changed for n in (0, 1)}
+        if months:
+            totals = read_live_consumption(ledger, output, sorted(months)).groupBy("rdate").agg(
+                F.coalesce(F.sum("energy"), F.lit(0)).cast("bigint").alias("total"))
+            (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("rdate").parquet(f"{output}/totals"))
+
+    return (
+        latest.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint).foreachBatch(write)
+    )
+
+
+def read_live_consumption(ledger: Ledger, output: str, months: list | None = None) -> DataFrame:
+    """Consumption lines from the open month on (or of ``months``) with the readings that
+    :func:`live_consumption` has so far; where it has none, the largest stored reading counts."""
+    month = ledger.open_month()
+    sent = read_latest(ledger.spark, f"{output}/readings").select(
+        *KEY, F.col("cur_kwh").alias("kwh"), F.col("seq").alias("_seq"))
+    stored = ledger.readings.where(
+        (F.col("rdate") >= F.lit(shift_months(month, -1))) & F.col("kwh").isNotNull()
+    ).select(*KEY, "kwh", F.lit(None).cast("bigint").alias("_seq"))
+    # A sent reading goes before stored ones, whatever their values.
+    current = sent.unionByName(stored).groupBy(*KEY).agg(
+        F.max(F.struct(F.col("_seq").isNotNull().alias("sent"), "kwh")).alias("_r"))
+    readings = current.select(*KEY, F.col("_r.kwh").alias("kwh"), F.lit(None).cast("string").alias("annotation"))
+    lines = consumption(ledger.with_tables(readings=readings), months=months)
+    return lines.where(F.col("rdate") >= F.lit(month))
+
+
+def read_live_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The total energy of each month so far."""
+    return spark.read.schema("total bigint, rdate date").parquet(f"{output}/totals").select("rdate", "total")
+
+
+# --- spells of contact -----------------------------------------------------------------------
+
+SPELL_SCHEMA = "meter_id bigint, slot bigint, first timestamp, last timestamp, submissions bigint, batch_id bigint"
+
+
+def contact_slots(stream: DataFrame, gap_hours: int, output: str, checkpoint: str):
+    """Start the stream behind :func:`read_sessions`: per meter and slot of ``gap_hours``, the
+    first and last arrival and the number of distinct submissions.
+
+    Arrivals in one slot are less than the gap apart, so they always belong together. That
+    leaves a row for each slot, however often a meter sends.
+    """
+    slot = F.floor(F.unix_seconds("received_at") / (gap_hours * 3600))
+    write = _batch_writer(output)
+
+    def write_slots(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("meter_id", slot.alias("slot")).agg(
+            F.min("received_at").alias("first"), F.max("received_at").alias("last"),
+            F.count("*").alias("submissions")), batch_id)
+
+    return (
+        stream.where(F.col("meter_id").isNotNull()).dropDuplicates(["seq"])
+        .writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_slots)
+    )
+
+
+def read_sessions(spark: SparkSession, output: str, gap_hours: int) -> DataFrame:
+    """Each meter's spells of contact: arrivals that follow each other within the gap."""
+    slots = spark.read.schema(SPELL_SCHEMA).parquet(output).groupBy("meter_id", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("submissions").alias("submissions"))
+    in_order = Window.partitionBy("meter_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = F.when(pause <= gap_hours * 3_600_000_000, 0).otherwise(1)
+    return (
+        slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+        .groupBy("meter_id", "session")
+        .agg(F.min("first").alias("first_received_at"), F.max("last").alias("last_received_at"),
+             F.sum("submissions").alias("submissions"))
+        .drop("session")
+    )
+
+
 # --- the monthly cycle, fed by the stream ----------------------------------------------------
 
 HELD_SCHEMA = (
