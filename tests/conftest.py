@@ -48,10 +48,10 @@ PARITY_PLACES = [
     (3, 205, None, "Гай"),
 ]
 PARITY_METERS = [
-    (1, 1, True, "М-1", 2020, "344848", 4, 40),
-    (2, 2, False, "М-2", 2021, "475434", 4, 40),
-    (3, 3, True, None, None, "001930", 5, 1),
-    (4, 2, False, "М-2", 2022, "E12345", 4, 40),
+    (1, 1, True, "М-1", 2020, "700213", 4, 40),
+    (2, 2, False, "М-2", 2021, "615208", 4, 40),
+    (3, 3, True, None, None, "004417", 5, 1),
+    (4, 2, False, "М-2", 2022, "K90866", 4, 40),
 ]
 _SERIES = {
     (1, 1): [9348, 9525, 9721, 9907, 64, None],
