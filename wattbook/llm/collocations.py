@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,15 +70,11 @@ class Words:
             mixed ^= mixed >> np.uint64(32)
         return mixed.view(np.int64)
 
-    def candidates(self, size: int, table: np.ndarray | None) -> np.ndarray:
+    def candidates(self, size: int, table: np.ndarray) -> np.ndarray:
         """Where ``size`` words of one piece start that may be a frequent phrase, as far as
         ``table`` knows the shorter ones."""
-        if table is None or size == 1:
-            inside = self.codes >= 0
-            for lead in range(1, size):
-                inside[:-lead] &= self.codes[lead:] >= 0
-                inside[-lead:] = False
-            return np.flatnonzero(inside)
+        if size == 1:
+            return np.flatnonzero(self.codes >= 0)
         frequent = np.zeros(len(self.codes) + 1, dtype=bool)
         frequent[self.frequent(size - 1, table)] = True
         return np.flatnonzero(frequent[:-1] & frequent[1:])
@@ -89,16 +86,16 @@ class Words:
         return at[((table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)]
 
 
-def mark_frequent(docs: DataFrame, sizes: tuple[int, ...], minimum: int,
-                  table: np.ndarray | None) -> np.ndarray:
-    """``table`` with a bit set for every phrase of ``sizes`` words that has ``minimum`` uses."""
+def mark_frequent(docs: DataFrame, size: int, minimum: int, table: np.ndarray) -> np.ndarray:
+    """``table``, which knows all shorter phrases, with a bit set for every phrase of ``size``
+    words that has ``minimum`` uses."""
     known = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, texts in text_batches(batches):
             words = Words(languages, texts)
-            found = [words.hashes(words.candidates(size, known.value), size) for size in sizes]
-            hashes, uses = np.unique(np.concatenate(found), return_counts=True)
+            found = words.hashes(words.candidates(size, known.value), size)
+            hashes, uses = np.unique(found, return_counts=True)
             yield pa.record_batch([pa.array(hashes), pa.array(uses)], names=["phrase", "uses"])
 
     frequent = (
@@ -110,7 +107,7 @@ def mark_frequent(docs: DataFrame, sizes: tuple[int, ...], minimum: int,
     maps = frequent.select(F.bitmap_bucket_number(F.col("bit") + 1).alias("map"),
                            F.bitmap_bit_position(F.col("bit") + 1).alias("at")).groupBy("map").agg(
         F.bitmap_construct_agg("at").alias("bits"))
-    marked = np.zeros(TABLE_BITS // 8, dtype=np.uint8) if table is None else table.copy()
+    marked = table.copy()
     for row in maps.collect():
         first = (row.map - 1) * _BITMAP_BITS // 8
         marked[first:first + len(row.bits)] |= np.frombuffer(row.bits, dtype=np.uint8)
@@ -120,18 +117,17 @@ def mark_frequent(docs: DataFrame, sizes: tuple[int, ...], minimum: int,
 def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
     """Counts of the windows that start at each word: ``lang``, ``w1`` to ``w<longest>``
     and ``uses``."""
-    marked = mark_frequent(docs, (1, 2), minimum, None)
-    for size in range(3, longest + 1):
-        marked = mark_frequent(docs, (size,), minimum, marked)
+    marked = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
+    for size in range(1, longest + 1):
+        marked = mark_frequent(docs, size, minimum, marked)
     table = docs.sparkSession.sparkContext.broadcast(marked)
-    names = [f"w{i}" for i in range(1, longest + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pandas as pd
 
         for languages, texts in text_batches(batches):
             words = Words(languages, texts)
-            starts = words.candidates(1, None)
+            starts = words.candidates(1, table.value)
             group, columns = words.language[starts], []
             for lead in range(longest):
                 at = words.frequent(lead + 1, table.value)
@@ -142,17 +138,23 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
                 group = pd.factorize(group * (len(words.vocabulary) + 1) + columns[-1] + 1)[0]
             first = np.zeros(group.max(initial=-1) + 1, dtype=np.int64)
             first[group] = np.arange(len(group))
-            out = [words.languages.take(pa.array(words.language[starts[first]]))]
+            texts = []
             for column in columns:
                 codes = column[first]
-                out.append(words.vocabulary.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
-            out.append(pa.array(np.bincount(group, minlength=len(first))))
-            yield pa.record_batch(out, names=["lang", *names, "uses"])
-
-    schema = ", ".join(f"{name} string" for name in ["lang", *names])
-    # Summed before the rollup, which makes several rows of each.
-    return docs.mapInArrow(count, f"{schema}, uses bigint").groupBy("lang", *names).agg(
+                texts.append(words.vocabulary.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
+            yield pa.record_batch(
+                [words.languages.take(pa.array(words.language[starts[first]])),
+                 pc.binary_join_element_wise(*texts, " ", null_handling="skip"),
+                 pa.array(np.bincount(group, minlength=len(first)))],
+                names=["lang", "window", "uses"])
+
+    # Summed before the rollup, which makes several rows of each, and as one text, which
+    # takes less room than a column for each word.
+    sums = docs.mapInArrow(count, "lang string, window string, uses bigint").groupBy("lang", "window").agg(
         F.sum("uses").alias("uses"))
+    words = F.split("window", " ")
+    return sums.select("lang", *[F.nullif(F.get(words, F.lit(i)), F.lit("")).alias(f"w{i + 1}")
+                                 for i in range(longest)], "uses")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, minimum: int = MINIMUM,
