@@ -50,7 +50,8 @@ def made_up_docs(n=300):
     gaps = [" ", " ", " ", " ", "  ", "\t", ", ", ".", "\n", "\x0b", "\r\n", "?!"]
     docs = [(i, "".join(w + rng.choice(gaps) for w in rng.choices(words, k=rng.randrange(60))),
              rng.choice(["en", "en", "fr", None, ""]), "x") for i in range(n)]
-    return docs + docs[:40] + [(None, None, None, None), (1, "", "en", "y"), (2, "the " * 500, "en", "")]
+    return docs + docs[:40] + [(None, None, None, None), (1, "", "en", "y"), (2, "the " * 500, "en", ""),
+                             (3, "only here, and only once", "de", "")]
 
 
 def test_counts_and_ranks_match_a_plain_version(spark):

@@ -142,6 +142,8 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
             for column in columns:
                 codes = column[first]
                 texts.append(words.vocabulary.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
+            # Windows of a rare word alone become empty text.
+            texts[0] = texts[0].fill_null("")
             yield pa.record_batch(
                 [words.languages.take(pa.array(words.language[starts[first]])),
                  pc.binary_join_element_wise(*texts, " ", null_handling="skip"),
