@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wattbook.functions.dates import as_date
 from wattbook.operators import consumption as C
-from wattbook.operators import corrections, cycle, forecast, quality, registry, statement
+from wattbook.operators import corrections, cycle, forecast, quality, registry, statement, summaries
 from wattbook.operators.adhoc import query_line, query_lines
 from wattbook.sources.ledger_io import ledger_row_counts, load_ledger, read_feed
 
@@ -110,6 +110,10 @@ def meters_in_service_job(spark: SparkSession, location: str) -> DataFrame:
     return registry.meters_in_service(load_ledger(spark, location))
 
 
+def energy_with_subtotals_job(spark: SparkSession, location: str) -> DataFrame:
+    return summaries.energy_with_subtotals(load_ledger(spark, location))
+
+
 def relative_report_job(spark: SparkSession, location: str, months: int = 0, years: int = 0) -> DataFrame:
     return C.relative_report(load_ledger(spark, location), months, years)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattbook.ledger import MissingReadingsError
-from wattbook.operators import cycle, registry, statement
+from wattbook.operators import cycle, registry, statement, summaries
 from wattbook.plans import monthly_cycle
 from wattbook.plans.jobs import STATEMENT_END, STATEMENT_START
 from wattbook.session import new_work_path
@@ -135,6 +135,12 @@ def _side_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rolling_reporting_meters_job(spark: SparkSession, location: str) -> DataFrame:
+    """Store a sketch of each month's meters; all ranges are answered from the sketches."""
+    sketches = summaries.meter_sketches(load_ledger(spark, location).readings)
+    return summaries.rolling_reporting_meters(_side_table(spark, sketches, "meter_sketches"))
+
+
 def late_submissions_job(spark: SparkSession, location: str) -> DataFrame:
     """Write the submissions for closed months to a quarantine table."""
     month = read_table(spark, location, "ledger_period").first()[0]
