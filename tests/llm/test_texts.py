@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wattbook.llm import (
@@ -187,6 +188,19 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert abs(np.mean(errors)) < 0.06
 
 
+def test_fingerprints_are_unbiased_where_weights_differ(spark):
+    # Each word once against 16 times: weights 1 and 5, so the exact similarity is 0.2.
+    words = [[f"w{7 * i + k}" for k in range(7)] for i in range(700)]
+    rows = [(i, " ".join(w), " ".join(w * 16)) for i, w in enumerate(words)]
+    frame = spark.createDataFrame(rows, "doc_id int, once string, often string")
+    once, often = (
+        weighted_fingerprints.fingerprint_texts(frame, ["doc_id"], side).withColumnRenamed("fingerprint", side)
+        for side in ("once", "often"))
+    alike = weighted_fingerprints.likeness(F.col("once"), F.col("often"))
+    mean = once.join(often, "doc_id").agg(F.avg(alike)).first()[0]
+    assert abs(mean - 0.2) < 0.01
+
+
 def plain_luhn(digits):
     """What the checksum of a card number leaves over; 0 for a valid one."""
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]

@@ -18,27 +18,15 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.numbering import number_rows
-
 SAMPLES = 32
-# Coefficients of a quantile function fitted to the gamma distribution of shape 2. It
-# is within a few percent and takes no logarithm; all words share any error.
-QUANTILE = (0.4645, -0.5375, 0.8714)
-# A word's weight is 1 plus the times its count can be halved, up to this many.
-MAX_HALVINGS = 16
-
-
-def _gamma(u: Column) -> Column:
-    """A gamma variate of shape 2 for a uniform ``u``, by a fitted quantile function."""
-    s = F.sqrt(u + u)
-    return s * (F.lit(1.0) + s * (F.lit(QUANTILE[0]) + s * F.lit(QUANTILE[1]))) / (
-        F.lit(1.0) - F.lit(QUANTILE[2]) * u)
+# A word's weight is 1 plus the times its count can be halved. No array is longer than
+# two to this power, so every count has its weight.
+MAX_HALVINGS = 30
 
 
-def _shrink(z: Column) -> Column:
-    """Nearly exp(-z) for z >= 0."""
-    return F.lit(1.0) / (F.lit(1.0) + z * (F.lit(1.0) + z * (
-        F.lit(1 / 2) + z * (F.lit(1 / 6) + z * F.lit(1 / 24)))))
+def _gamma(first: Column, second: Column) -> Column:
+    """A gamma variate of shape 2 from two uniform variates above 0."""
+    return -F.ln(first * second)
 
 
 def sample_rank(word: Column, log_weight: Column, sample: int) -> Column:
@@ -46,12 +34,19 @@ def sample_rank(word: Column, log_weight: Column, sample: int) -> Column:
     names the word at its level."""
     first = F.xxhash64(word, F.lit(sample))
     second = F.xxhash64(word, F.lit(-1 - sample))
-    r = _gamma((F.shiftrightunsigned(first, 32) + F.lit(0.5)) * F.lit(2.0 ** -32))
-    shift = first.bitwiseAND(F.lit(0xFFFFFFFF)) * F.lit(2.0 ** -32)
+
+    def uniform(bits: Column, from_bit: int, size: int) -> Column:
+        """A variate strictly between 0 and 1 from ``size`` bits of a hash."""
+        part = F.shiftrightunsigned(bits, from_bit).bitwiseAND(F.lit((1 << size) - 1))
+        return (part + F.lit(0.5)) * F.lit(2.0 ** -size)
+
+    r = _gamma(uniform(first, 32, 32), uniform(first, 0, 32))
+    c = _gamma(uniform(second, 42, 22), uniform(second, 20, 22))
+    shift = uniform(second, 0, 20)
     level = F.floor(log_weight / r + shift)
-    c = _gamma(F.shiftrightunsigned(second, 11) * F.lit(2.0 ** -53))
-    rank = c * _shrink(r * (level - shift + F.lit(1.0)))
-    return F.shiftleft((rank * F.lit(float(1 << 28))).cast("bigint"), 32).bitwiseOR(
+    # c stays below 32, so the rank fits in 31 bits.
+    rank = c * F.exp(r * (shift - level - F.lit(1.0)))
+    return F.shiftleft((rank * F.lit(float(1 << 26))).cast("bigint"), 32).bitwiseOR(
         word.bitwiseXOR(level * F.lit(0x9E3779B1)).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
