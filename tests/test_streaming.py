@@ -80,3 +80,33 @@ def test_live_totals_and_sessions_survive_a_restart(spark):
     sessions = S.read_sessions(spark, f"{work}/slots", 24).agg(F.sum("submissions")).first()[0]
     subs = spark.read.parquet(f"{feed}/submissions.parquet").where("meter_id is not null")
     assert sessions == subs.select("seq").distinct().count()
+
+
+def test_daily_arrivals_forget_old_submissions(spark):
+    folder, work = new_work_path(spark, "feed"), new_work_path(spark, "days")
+    subs = spark.read.schema(SUBMISSIONS).parquet(os.path.join(data_dir("sf0.001"), "submissions.parquet"))
+    quarters = [(1, 3), (4, 6), (7, 9), (10, 12)]
+    for first, last in quarters:
+        # One file after the other, as they would arrive.
+        subs.where(F.month("received_at").between(first, last) & (F.year("received_at") == 2026)) \
+            .coalesce(1).write.mode("append").parquet(f"{folder}/submissions.parquet")
+
+    def run():
+        stream = S.read_submission_stream(spark, folder, max_files_per_trigger=1)
+        query = S.daily_arrivals(stream, "7 days", f"{work}/out", f"{work}/ckpt").trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    query = run()
+    fed = spark.read.parquet(f"{folder}/submissions.parquet")
+    expected = {tuple(r) for r in fed.groupBy(F.to_date("received_at")).agg(
+        F.countDistinct("seq"), F.min("received_at"), F.max("received_at")).collect()}
+    assert {tuple(r) for r in S.read_daily_arrivals(spark, f"{work}/out").collect()} == expected
+    assert S.passed_over(query) == 0
+    kept = query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
+    assert kept < fed.select("seq").distinct().count() / 8
+    # A copy of the whole first quarter comes too late to be taken for new.
+    subs.where((F.month("received_at") <= 3) & (F.year("received_at") == 2026)) \
+        .coalesce(1).write.mode("append").parquet(f"{folder}/submissions.parquet")
+    assert S.passed_over(run()) > 0
+    assert {tuple(r) for r in S.read_daily_arrivals(spark, f"{work}/out").collect()} == expected

@@ -32,6 +32,15 @@ def stream_arrivals_by_month_job(spark: SparkSession, location: str, work: str |
     return S.read_arrivals(spark, f"{work}/out")
 
 
+def daily_arrivals_job(spark: SparkSession, location: str, work: str | None = None,
+                       limit: str = "7 days") -> DataFrame:
+    """Distinct submissions per day of arrival; copies are known for ``limit``."""
+    work = work or new_work_path(spark, "daily-arrivals")
+    S.daily_arrivals(S.read_submission_stream(spark, location), limit, f"{work}/days", f"{work}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
+    return S.read_daily_arrivals(spark, f"{work}/days")
+
+
 def submission_sessions_job(spark: SparkSession, location: str, work: str | None = None,
                             gap_hours: int = 24) -> DataFrame:
     """Each meter's spells of contact; ``gap_hours`` without a submission end one."""

@@ -8,6 +8,8 @@ Streams that restart from their checkpoints without losing or repeating rows:
 * :func:`arrivals_by_month` counts, per reading month, distinct submissions and
   series and the first and last arrival, deduplicating redelivered copies by
   ``seq`` in state;
+* :func:`daily_arrivals` counts distinct submissions per day of arrival and forgets old ones,
+  so its state does not grow with the feed's age;
 * :func:`live_consumption` keeps the energy of open and later months current while their
   readings still come in;
 * :func:`contact_slots` sums up when each meter was in contact;
@@ -136,6 +138,46 @@ def read_arrivals(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+# --- arrivals per day, with bounded state ----------------------------------------------------
+
+ARRIVALS_SCHEMA = "day date, submissions bigint, first timestamp, last timestamp, batch_id bigint"
+
+
+def daily_arrivals(stream: DataFrame, limit: str, output: str, checkpoint: str):
+    """Start the stream behind :func:`read_daily_arrivals`.
+
+    Only the submissions of the last ``limit`` (such as ``7 days``) before the newest stay in
+    state. Copies that come within it count once. Whatever is older when it comes is a late
+    copy or was held back too long: it isn't counted, and :func:`passed_over` says how many
+    such rows there were.
+    """
+    write = _batch_writer(output)
+
+    def write_days(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(F.to_date("received_at").alias("day")).agg(
+            F.count("*").alias("submissions"), F.min("received_at").alias("first"),
+            F.max("received_at").alias("last")), batch_id)
+
+    return (
+        stream.select("seq", "received_at").withWatermark("received_at", limit)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_days)
+    )
+
+
+def passed_over(query) -> int:
+    """How many rows came too late to be counted, in the micro-batches that ``query`` reports."""
+    return sum(state["numRowsDroppedByWatermark"]
+               for progress in query.recentProgress for state in progress["stateOperators"])
+
+
+def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    """Distinct submissions per day of arrival so far, and the first and last of each day."""
+    return spark.read.schema(ARRIVALS_SCHEMA).parquet(output).groupBy("day").agg(
+        F.sum("submissions").alias("submissions"), F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"))
+
+
 # --- consumption before any month closes -----------------------------------------------------
 
 def live_consumption(stream: DataFrame, ledger: Ledger, output: str, checkpoint: str):
