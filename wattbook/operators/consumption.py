@@ -7,7 +7,8 @@ known, and computes ``diff`` and ``energy`` with the stored register rule. A
 series' first reading, and any reading after a skipped month, gives no line.
 Repeated readings give one line per (cur, pre) pair.
 
-Plan: readings are hash-partitioned once by ``meter_id``. A window over each
+Plan: readings are hash-partitioned once by ``meter_id``, into more partitions the more
+readings there are, so that a task needs no more memory on a larger ledger. A window over each
 series, ordered by a month key, collects the candidate readings of the previous
 month through a range frame; an exact date test keeps the true ones and
 ``explode`` emits one row per pair. The meter dimension (meters joined to
@@ -27,6 +28,7 @@ from pyspark.sql.window import Window
 from wattbook.functions.dates import (
     NEXT_MONTH_MAX, NEXT_MONTH_MIN, as_date, month_key, shift_months,
 )
+from wattbook.functions.partitions import by_meter
 from wattbook.functions.registers import energy, stored_diff
 from wattbook.ledger import Ledger
 from wattbook.schemas import CONSUMPTION_COLUMNS, REPORT_COLUMNS
@@ -61,11 +63,13 @@ def _in_ranges(col: Column, ranges: Iterable[MonthRange], widen_back: int = 0) -
     return cond
 
 
-def previous_month_pairs(readings: DataFrame, anchors: Column | None = None) -> DataFrame:
+def previous_month_pairs(readings: DataFrame, anchors: Column | None = None,
+                         rows: int | None = None) -> DataFrame:
     """``(rdate, meter_id, zone, cur_kwh, pre_kwh, annotation)``, one row per pair.
 
     ``readings`` must include the months before the anchors. ``anchors``
-    restricts which readings act as ``cur`` (applied after the window).
+    restricts which readings act as ``cur`` (applied after the window). ``rows`` is
+    about how many readings there are, if known; else they are counted.
     """
     frame = (
         Window.partitionBy("meter_id", "zone")
@@ -74,8 +78,7 @@ def previous_month_pairs(readings: DataFrame, anchors: Column | None = None) ->
     )
     known = F.when(F.col("kwh").isNotNull(), F.struct(F.col("rdate").alias("d"), F.col("kwh").alias("k")))
     with_prev = (
-        readings.select("rdate", "meter_id", "zone", "kwh", "annotation")
-        .repartition("meter_id")
+        by_meter(readings.select("rdate", "meter_id", "zone", "kwh", "annotation"), rows)
         .withColumn("_mkey", month_key(F.col("rdate")))
         .withColumn("_cands", F.collect_list(known).over(frame))
     )
@@ -95,21 +98,24 @@ def previous_month_pairs(readings: DataFrame, anchors: Column | None = None) ->
 
 
 def consumption(ledger: Ledger, start=None, end=None, months=None,
-                dimension: DataFrame | None = None) -> DataFrame:
+                dimension: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """Consumption lines, optionally for a month range or a list of months.
 
     ``dimension`` replaces the meter dimension, for instance one filtered to
     some places; readings of other meters are then dropped before the window.
+    ``rows`` is about how many readings there are, for readings that are slow to count.
     """
     ranges = _ranges(start, end, months)
     readings = ledger.readings
     if ranges:
         readings = readings.where(_in_ranges(F.col("rdate"), ranges, widen_back=1))
     dim = dimension if dimension is not None else meter_dimension(ledger)
+    if rows is None:
+        rows = readings.count()
     if dimension is not None:
         readings = readings.join(dimension.select("meter_id"), "meter_id", "left_semi")
     anchors = _in_ranges(F.col("rdate"), ranges) if ranges else None
-    pairs = previous_month_pairs(readings, anchors)
+    pairs = previous_month_pairs(readings, anchors, rows)
     lines = pairs.join(dim, "meter_id")
     diff = stored_diff(F.col("cur_kwh"), F.col("pre_kwh"), F.col("digits"))
     return (
@@ -299,8 +305,7 @@ def gap_filled_consumption(ledger: Ledger) -> DataFrame:
     each month. ``estimated`` marks months whose use was spread.
     """
     months = (
-        ledger.readings.where((F.dayofmonth("rdate") == 1) & (F.col("kwh") >= 0))
-        .repartition("meter_id")
+        by_meter(ledger.readings.where((F.dayofmonth("rdate") == 1) & (F.col("kwh") >= 0)))
         .groupBy("meter_id", "zone", "rdate").agg(F.max("kwh").alias("kwh"))
     )
     series = Window.partitionBy("meter_id", "zone").orderBy("rdate")

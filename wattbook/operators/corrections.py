@@ -64,9 +64,10 @@ def restate_closed_months(ledger: Ledger, submissions: DataFrame) -> DataFrame:
     meters = meter_dimension(ledger).join(corrections.select("meter_id").distinct(), "meter_id", "left_semi")
     stored = ledger.readings.join(corrections.select("meter_id").distinct(), "meter_id", "left_semi")
     restated = stored.join(corrections, KEY, "left_anti").unionByName(corrections)
+    rows = ledger.readings.count() + corrections.count()
 
     def energies(readings: DataFrame, name: str) -> DataFrame:
-        lines = consumption(ledger.with_tables(readings=readings), dimension=meters)
+        lines = consumption(ledger.with_tables(readings=readings), dimension=meters, rows=rows)
         return lines.groupBy(*KEY, "place_id").agg(
             F.coalesce(F.sum("energy"), F.lit(0)).cast("bigint").alias(name))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wattbook.functions.dates import NEXT_MONTH_MAX, NEXT_MONTH_MIN, month_key, shift_months
+from wattbook.functions.partitions import by_meter
 from wattbook.functions.registers import draft_diff, energy, stored_diff
 from wattbook.ledger import Ledger
 from wattbook.operators.consumption import consumption, meter_dimension, shown
@@ -49,9 +50,8 @@ def due_lines(ledger: Ledger, open_month: dt.date | None = None) -> DataFrame:
     )
     cur = F.struct(F.col("rdate").alias("d"), F.col("kwh").alias("k"), F.col("annotation").alias("a"))
     pairs = (
-        ledger.readings.where(F.col("rdate").isin(F.lit(before), F.lit(month)))
-        .select("rdate", "meter_id", "zone", "kwh", "annotation")
-        .repartition("meter_id")
+        by_meter(ledger.readings.where(F.col("rdate").isin(F.lit(before), F.lit(month)))
+                 .select("rdate", "meter_id", "zone", "kwh", "annotation"))
         .withColumn("_mkey", month_key(F.col("rdate")))
         .withColumn("_next", F.collect_list(cur).over(frame))
         .where(F.col("rdate") == F.lit(before))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wattbook.functions.dates import id_key, reading_key
+from wattbook.functions.partitions import by_meter
 from wattbook.functions.registers import at_or_above_register
 from wattbook.functions.text import blank
 from wattbook.ledger import Ledger
@@ -183,11 +184,9 @@ def uncounted_gaps(ledger: Ledger) -> DataFrame:
     reading with no known reading exactly one month before."""
     from wattbook.functions.dates import NEXT_MONTH_MAX, NEXT_MONTH_MIN, month_key
 
+    read = ledger.readings.where(F.col("kwh").isNotNull()).select("rdate", "meter_id", "zone")
     known = (
-        ledger.readings.where(F.col("kwh").isNotNull())
-        .select("rdate", "meter_id", "zone")
-        .join(ledger.meters.select("meter_id"), "meter_id", "left_semi")
-        .repartition("meter_id")
+        by_meter(read.join(ledger.meters.select("meter_id"), "meter_id", "left_semi"), read.count())
         .withColumn("_mkey", month_key(F.col("rdate")))
     )
     series = Window.partitionBy("meter_id", "zone").orderBy("_mkey")

@@ -222,7 +222,9 @@ def read_live_consumption(ledger: Ledger, output: str, months: list | None = Non
     current = sent.unionByName(stored).groupBy(*KEY).agg(
         F.max(F.struct(F.col("_seq").isNotNull().alias("sent"), "kwh")).alias("_r"))
     readings = current.select(*KEY, F.col("_r.kwh").alias("kwh"), F.lit(None).cast("string").alias("annotation"))
-    lines = consumption(ledger.with_tables(readings=readings), months=months)
+    # Every stored row, which files tell at once; the current readings are hardly fewer.
+    rows = stored.count() + ledger.spark.read.schema(LATEST_SCHEMA).parquet(f"{output}/readings").count()
+    lines = consumption(ledger.with_tables(readings=readings), months=months, rows=rows)
     return lines.where(F.col("rdate") >= F.lit(month))
 
 
