@@ -37,3 +37,7 @@ def assert_small_tasks(spark, monkeypatch, query):
 
 def test_energy_by_zone_month(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: C.energy_by_zone_month(ledger))
+
+
+def test_consumption_by_substation_month(spark, monkeypatch, ledger):
+    assert_small_tasks(spark, monkeypatch, lambda: C.consumption_by_substation_month(ledger))
