@@ -7,6 +7,7 @@ import pytest
 
 from wattbook.functions import partitions
 from wattbook.operators import consumption as C
+from wattbook.operators.quality import implausible_use
 
 from .conftest import make_ledger
 
@@ -41,3 +42,7 @@ def test_energy_by_zone_month(spark, monkeypatch, ledger):
 
 def test_consumption_by_substation_month(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: C.consumption_by_substation_month(ledger))
+
+
+def test_implausible_use(spark, monkeypatch, ledger):
+    assert_small_tasks(spark, monkeypatch, lambda: implausible_use(ledger, factor=0))
