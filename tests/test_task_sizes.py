@@ -46,3 +46,7 @@ def test_consumption_by_substation_month(spark, monkeypatch, ledger):
 
 def test_implausible_use(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: implausible_use(ledger, factor=0))
+
+
+def test_consumption_by_place_month(spark, monkeypatch, ledger):
+    assert_small_tasks(spark, monkeypatch, lambda: C.consumption_by_place_month(ledger))
