@@ -8,6 +8,7 @@ import pytest
 from wattbook.functions import partitions
 from wattbook.operators import consumption as C
 from wattbook.operators.quality import implausible_use
+from wattbook.operators.summaries import energy_with_subtotals
 
 from .conftest import make_ledger
 
@@ -50,3 +51,7 @@ def test_implausible_use(spark, monkeypatch, ledger):
 
 def test_consumption_by_place_month(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: C.consumption_by_place_month(ledger))
+
+
+def test_energy_with_subtotals(spark, monkeypatch, ledger):
+    assert_small_tasks(spark, monkeypatch, lambda: energy_with_subtotals(ledger))
