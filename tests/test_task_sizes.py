@@ -7,6 +7,7 @@ import pytest
 
 from wattbook.functions import partitions
 from wattbook.operators import consumption as C
+from wattbook.operators.forecast import forecast_energy_by_meter
 from wattbook.operators.quality import implausible_use
 from wattbook.operators.summaries import energy_with_subtotals
 
@@ -55,3 +56,7 @@ def test_consumption_by_place_month(spark, monkeypatch, ledger):
 
 def test_energy_with_subtotals(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: energy_with_subtotals(ledger))
+
+
+def test_forecast_energy_by_meter(spark, monkeypatch, ledger):
+    assert_small_tasks(spark, monkeypatch, lambda: forecast_energy_by_meter(ledger, "2025-05-01"))
