@@ -60,3 +60,7 @@ def test_energy_with_subtotals(spark, monkeypatch, ledger):
 
 def test_forecast_energy_by_meter(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: forecast_energy_by_meter(ledger, "2025-05-01"))
+
+
+def test_monthly_totals(spark, monkeypatch, ledger):
+    assert_small_tasks(spark, monkeypatch, lambda: C.monthly_totals(ledger))
