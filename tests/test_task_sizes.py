@@ -64,3 +64,7 @@ def test_forecast_energy_by_meter(spark, monkeypatch, ledger):
 
 def test_monthly_totals(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: C.monthly_totals(ledger))
+
+
+def test_energy_percentiles_by_month(spark, monkeypatch, ledger):
+    assert_small_tasks(spark, monkeypatch, lambda: C.energy_percentiles_by_month(ledger))
