@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
-from wattbook.llm.collocations import collocations, phrase_counts
+import numpy as np
+import pyarrow as pa
+
+from wattbook.llm.collocations import TABLE_BITS, Words, collocations, phrase_counts
 
 SCHEMA = "doc_id bigint, text string, lang string, uses string"
 
@@ -76,3 +79,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_phrases_are_first_counted_by_four_bytes_each():
+    words = Words(pa.array(["en", None]), pa.array(["one two three. one two", "one two"]))
+    at = words.candidates(1, np.zeros(TABLE_BITS // 8, dtype=np.uint8))
+    slots = words.slots(at, 1)
+    assert slots.dtype.itemsize == 4
+    assert (slots % TABLE_BITS == words.hashes(at, 1) % TABLE_BITS).all()
+    # "one" of the first text twice, and "one" of another language.
+    assert slots[0] == slots[3] != slots[5]

@@ -70,6 +70,10 @@ class Words:
             mixed ^= mixed >> np.uint64(32)
         return mixed.view(np.int64)
 
+    def slots(self, at: np.ndarray, size: int) -> np.ndarray:
+        """The lower half of ``hashes``, which takes less room where many are counted."""
+        return self.hashes(at, size).astype(np.int32)
+
     def candidates(self, size: int, table: np.ndarray) -> np.ndarray:
         """Where ``size`` words of one piece start that may be a frequent phrase, as far as
         ``table`` knows the shorter ones."""
@@ -82,7 +86,7 @@ class Words:
     def frequent(self, size: int, table: np.ndarray) -> np.ndarray:
         """Those of the candidates that ``table`` marks."""
         at = self.candidates(size, table)
-        bit = self.hashes(at, size) % TABLE_BITS
+        bit = self.slots(at, size) % TABLE_BITS
         return at[((table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)]
 
 
@@ -94,14 +98,14 @@ def mark_frequent(docs: DataFrame, size: int, minimum: int, table: np.ndarray) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, texts in text_batches(batches):
             words = Words(languages, texts)
-            found = words.hashes(words.candidates(size, known.value), size)
-            hashes, uses = np.unique(found, return_counts=True)
-            yield pa.record_batch([pa.array(hashes), pa.array(uses)], names=["phrase", "uses"])
+            found = words.slots(words.candidates(size, known.value), size)
+            slots, uses = np.unique(found, return_counts=True)
+            yield pa.record_batch([pa.array(slots), pa.array(uses)], names=["slot", "uses"])
 
     frequent = (
-        docs.mapInArrow(count, "phrase bigint, uses bigint")
-        .groupBy("phrase").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= minimum)
-        .select(F.pmod("phrase", F.lit(TABLE_BITS)).alias("bit"))
+        docs.mapInArrow(count, "slot int, uses bigint")
+        .groupBy("slot").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= minimum)
+        .select(F.pmod("slot", F.lit(TABLE_BITS)).alias("bit"))
     )
     # Bit positions count from 1 in these functions. At most 2,048 maps of 4 KB come back.
     maps = frequent.select(F.bitmap_bucket_number(F.col("bit") + 1).alias("map"),
