@@ -1,13 +1,14 @@
 """More readings make more tasks, not larger ones, and the same results."""
 
 import datetime as dt
+import math
 import uuid
 
 import pytest
 
 from wattbook.functions import partitions
 from wattbook.operators import consumption as C
-from wattbook.operators.forecast import forecast_energy_by_meter
+from wattbook.operators.forecast import forecast_energy_by_meter, meter_levels
 from wattbook.operators.quality import implausible_use
 from wattbook.operators.summaries import energy_with_subtotals
 
@@ -68,3 +69,20 @@ def test_monthly_totals(spark, monkeypatch, ledger):
 
 def test_energy_percentiles_by_month(spark, monkeypatch, ledger):
     assert_small_tasks(spark, monkeypatch, lambda: C.energy_percentiles_by_month(ledger))
+
+
+def test_seasons_do_not_deal_meters_by_calendar_month(spark):
+    used = spark.createDataFrame(
+        [(m, dt.date(2025, month, 1), 10.0 * month) for m in range(20) for month in (1, 2, 3)],
+        "meter_id long, rdate date, energy double")
+    seasons = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "calendar int, season double")
+    # Of a large ledger Spark can't tell beforehand that its seasons are few.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        levels = meter_levels(used, seasons)
+        plan = levels._jdf.queryExecution().executedPlan().toString()
+        rows = levels.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(meter_id" in plan and "hashpartitioning(calendar" not in plan
+    assert len(rows) == 20 and all(r.months == 3 and abs(r.level - math.log(10)) < 1e-9 for r in rows)

@@ -20,6 +20,19 @@ from wattbook.session import checkpoint_root
 FLEET_MONTHS = 0.1
 
 
+def meter_levels(used: DataFrame, by_month: DataFrame) -> DataFrame:
+    """Each meter's ``level``, as a logarithm, and the ``months`` behind it.
+
+    ``used`` has a row for each meter and month, ``by_month`` the season of each calendar month.
+    """
+    # There are at most 12 seasons. Dealt by calendar month, all rows would meet in 12 tasks.
+    return (
+        used.withColumn("calendar", F.month("rdate")).join(F.broadcast(by_month), "calendar")
+        .groupBy("meter_id")
+        .agg(F.log(F.median(F.col("energy") / F.col("season"))).alias("level"), F.count("*").alias("months"))
+    )
+
+
 def forecast_energy_by_meter(ledger: Ledger, month, fleet_months: float = FLEET_MONTHS) -> DataFrame:
     """``meter_id`` and ``forecast``, its expected energy in ``month``, for every meter with
     a known energy one month before. Nothing dated ``month`` or later is read.
@@ -40,12 +53,7 @@ def forecast_energy_by_meter(ledger: Ledger, month, fleet_months: float = FLEET_
     # Approximate medians merge in small summaries, where exact ones would gather a whole month.
     by_month = used.join(own, "meter_id").groupBy(F.month("rdate").alias("calendar")).agg(
         F.percentile_approx(F.col("energy") / F.col("usual"), 0.5, 10_000).alias("season")).checkpoint()
-    levels = (
-        used.withColumn("calendar", F.month("rdate")).join(by_month, "calendar")
-        .groupBy("meter_id")
-        .agg(F.log(F.median(F.col("energy") / F.col("season"))).alias("level"), F.count("*").alias("months"))
-        .checkpoint()
-    )
+    levels = meter_levels(used, by_month).checkpoint()
     fleet = levels.agg(F.percentile_approx("level", 0.5, 10_000)).first()[0]
     season = by_month.where(F.col("calendar") == month.month).first()
     leaning = (F.col("months") * F.col("level") + fleet_months * F.lit(fleet)) / (F.col("months") + fleet_months)
