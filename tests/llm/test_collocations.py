@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from wattbook.llm.collocations import TABLE_BITS, Words, collocations, phrase_counts
+from wattbook.llm.collocations import TABLE_BITS, Words, collocations, mark_frequent, phrase_counts
 
 SCHEMA = "doc_id bigint, text string, lang string, uses string"
 
@@ -89,3 +89,15 @@ def test_phrases_are_first_counted_by_four_bytes_each():
     assert (slots % TABLE_BITS == words.hashes(at, 1) % TABLE_BITS).all()
     # "one" of the first text twice, and "one" of another language.
     assert slots[0] == slots[3] != slots[5]
+
+
+def test_few_rare_words_pass_for_frequent_ones(spark):
+    """Some 400,000 frequent words take up a hundredth of the table."""
+    table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
+    often = spark.range(0, 400_000, 200).selectExpr(
+        "'en' AS lang", "array_join(transform(sequence(id, id + 199), i -> 'often' || i), ' ') AS text")
+    table = mark_frequent(often, 1, 1, table)
+    known = Words(pa.array(["en"]), pa.array([" ".join(f"often{i}" for i in range(0, 400_000, 7))]))
+    assert len(known.frequent(1, table)) == len(range(0, 400_000, 7))
+    rare = Words(pa.array(["en"]), pa.array([" ".join(f"rare{i}" for i in range(200_000))]))
+    assert len(rare.frequent(1, table)) < 200

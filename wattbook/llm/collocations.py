@@ -7,8 +7,8 @@ then sums ever shorter prefixes, which gives the count of every phrase of every
 A phrase can be frequent only if all shorter phrases in it are. So short phrases are first
 counted by a hash, one length after the other, and the frequent ones are marked in a bit
 table of fixed size; windows are padded from where they cannot be frequent any more.
-Colliding hashes let some rare phrases through; they are counted like others and sorted out
-by their counts.
+Each phrase has two bits there, so that few rare ones pass for frequent, also when the table
+fills up. Those that do are counted like others and sorted out by their counts.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ TOP = 2000
 
 # Bits of the table of frequent phrases: 8 MB, whatever the corpus.
 TABLE_BITS = 1 << 26
+_UPPER_SHIFT = 32 - 26      # leaves the upper bits of a slot, as many as the table needs
 _BITMAP_BITS = 8 * 4096     # bits of one bitmap of Spark's bitmap functions
 
 # Byte values: A-Z to a-z, tabs to spaces, and whatever ends a piece to a full stop.
@@ -86,13 +87,16 @@ class Words:
     def frequent(self, size: int, table: np.ndarray) -> np.ndarray:
         """Those of the candidates that ``table`` marks."""
         at = self.candidates(size, table)
-        bit = self.slots(at, size) % TABLE_BITS
-        return at[((table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)]
+        slots = self.slots(at, size)
+        marked = np.ones(len(at), dtype=bool)
+        for bit in (slots % TABLE_BITS, slots.view(np.uint32) >> _UPPER_SHIFT):
+            marked &= ((table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
+        return at[marked]
 
 
 def mark_frequent(docs: DataFrame, size: int, minimum: int, table: np.ndarray) -> np.ndarray:
-    """``table``, which knows all shorter phrases, with a bit set for every phrase of ``size``
-    words that has ``minimum`` uses."""
+    """``table``, which knows all shorter phrases, with both bits set for every phrase of
+    ``size`` words that has ``minimum`` uses."""
     known = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,8 @@ def mark_frequent(docs: DataFrame, size: int, minimum: int, table: np.ndarray) -
     frequent = (
         docs.mapInArrow(count, "slot int, uses bigint")
         .groupBy("slot").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= minimum)
-        .select(F.pmod("slot", F.lit(TABLE_BITS)).alias("bit"))
+        .select(F.explode(F.array(F.pmod("slot", F.lit(TABLE_BITS)),
+                                  F.shiftrightunsigned("slot", _UPPER_SHIFT))).alias("bit"))
     )
     # Bit positions count from 1 in these functions. At most 2,048 maps of 4 KB come back.
     maps = frequent.select(F.bitmap_bucket_number(F.col("bit") + 1).alias("map"),
