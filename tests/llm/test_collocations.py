@@ -101,3 +101,21 @@ def test_few_rare_words_pass_for_frequent_ones(spark):
     assert len(known.frequent(1, table)) == len(range(0, 400_000, 7))
     rare = Words(pa.array(["en"]), pa.array([" ".join(f"rare{i}" for i in range(200_000))]))
     assert len(rare.frequent(1, table)) < 200
+
+
+def test_words_of_empty_texts_and_texts_with_outer_spaces():
+    texts = pa.array([" \tone  two ", "", None, " ", ".", "two\x85 \x1c"], pa.string())
+    words = Words(pa.array(["en"] * 6), texts)
+    named = [words.vocabulary[code].as_py() if code >= 0 else "." for code in words.codes]
+    assert named == ["one", "two", ".", ".", ".", ".", ".", ".", "two\x85", "\x1c", "."]
+    assert np.bincount(words.language).tolist() == [11]
+
+
+def test_shorter_phrases_are_looked_up_once_for_longer_ones():
+    words = Words(pa.array(["en"]), pa.array(["one two three four. one two"]))
+    table = np.full(TABLE_BITS // 8, 255, dtype=np.uint8)
+    pairs = words.frequent(2, table)
+    assert pairs.tolist() == [0, 1, 2, 5]
+    assert words.frequent(3, table, pairs).tolist() == words.frequent(3, table).tolist() == [0, 1]
+    # What is given is used as it is.
+    assert words.frequent(3, table, pairs[1:]).tolist() == [1]

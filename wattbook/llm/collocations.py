@@ -47,18 +47,20 @@ class Words:
     def __init__(self, languages: pa.Array, texts: pa.Array):
         import pandas as pd
 
-        parts = [(text or "").encode().translate(_PLAIN)
-                 .replace(b".", b" . ").split() + [b"."] for text in texts.to_pylist()]
-        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
-        coded = pa.array([word for part in parts for word in part], pa.binary()).dictionary_encode()
+        # Space before a text would give an empty word.
+        plain = [((text or "").encode().translate(_PLAIN).replace(b".", b" . ") + b" .").lstrip()
+                 for text in texts.to_pylist()]
+        parts = pc.ascii_split_whitespace(pa.array(plain, pa.string()))
+        sizes = pc.list_value_length(parts).to_numpy()
+        coded = parts.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        stop = coded.dictionary.index(b".").as_py()
+        stop = coded.dictionary.index(".").as_py()
         self.codes = np.where(codes == stop, -1, codes)
         self.vocabulary = coded.dictionary
         coded = languages.fill_null("und").dictionary_encode()
         self.languages = coded.dictionary
         self.language = np.repeat(coded.indices.to_numpy().astype(np.int64), sizes)
-        self._hashes = [pd.util.hash_array(np.array(words.to_pylist(), dtype=object), categorize=False)
+        self._hashes = [pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
                         for words in (self.vocabulary, self.languages)]
 
     def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
@@ -75,23 +77,28 @@ class Words:
         """The lower half of ``hashes``, which takes less room where many are counted."""
         return self.hashes(at, size).astype(np.int32)
 
-    def candidates(self, size: int, table: np.ndarray) -> np.ndarray:
+    def candidates(self, size: int, table: np.ndarray, shorter: np.ndarray | None = None) -> np.ndarray:
         """Where ``size`` words of one piece start that may be a frequent phrase, as far as
-        ``table`` knows the shorter ones."""
+        ``table`` knows the shorter ones. ``shorter`` is what ``frequent`` gives for one word
+        less, if known."""
         if size == 1:
             return np.flatnonzero(self.codes >= 0)
         frequent = np.zeros(len(self.codes) + 1, dtype=bool)
-        frequent[self.frequent(size - 1, table)] = True
+        frequent[self.frequent(size - 1, table) if shorter is None else shorter] = True
         return np.flatnonzero(frequent[:-1] & frequent[1:])
 
-    def frequent(self, size: int, table: np.ndarray) -> np.ndarray:
+    def frequent(self, size: int, table: np.ndarray, shorter: np.ndarray | None = None) -> np.ndarray:
         """Those of the candidates that ``table`` marks."""
-        at = self.candidates(size, table)
+        at = self.candidates(size, table, shorter)
         slots = self.slots(at, size)
-        marked = np.ones(len(at), dtype=bool)
-        for bit in (slots % TABLE_BITS, slots.view(np.uint32) >> _UPPER_SHIFT):
-            marked &= ((table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
-        return at[marked]
+        lower = _marked(table, slots % TABLE_BITS)
+        at, slots = at[lower], slots[lower]
+        return at[_marked(table, slots.view(np.uint32) >> _UPPER_SHIFT)]
+
+
+def _marked(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which of these bits of ``table`` are set."""
+    return ((table[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1).astype(bool)
 
 
 def mark_frequent(docs: DataFrame, size: int, minimum: int, table: np.ndarray) -> np.ndarray:
@@ -137,9 +144,9 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
         for languages, texts in text_batches(batches):
             words = Words(languages, texts)
             starts = words.candidates(1, table.value)
-            group, columns = words.language[starts], []
+            group, columns, at = words.language[starts], [], None
             for lead in range(longest):
-                at = words.frequent(lead + 1, table.value)
+                at = words.frequent(lead + 1, table.value, at)
                 column = np.full(len(words.codes), -1)
                 column[at] = words.codes[at + lead]
                 columns.append(column[starts])
@@ -150,7 +157,7 @@ def window_counts(docs: DataFrame, longest: int, minimum: int) -> DataFrame:
             texts = []
             for column in columns:
                 codes = column[first]
-                texts.append(words.vocabulary.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
+                texts.append(words.vocabulary.take(pa.array(codes, mask=codes < 0)))
             # Windows of a rare word alone become empty text.
             texts[0] = texts[0].fill_null("")
             yield pa.record_batch(
