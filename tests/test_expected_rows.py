@@ -10,7 +10,7 @@ from wattbook.schemas import ONBOARDING_REQUESTS, READINGS, RETIREMENTS, SUBMISS
 from wattbook.session import new_work_path
 from wattbook.sources.ledger_io import LedgerStore
 
-from .conftest import d
+from .conftest import d, make_ledger
 
 DEC, JAN, FEB, MAR, APR = (d(f"{m}-01") for m in ("2021-12", "2022-01", "2022-02", "2022-03", "2022-04"))
 
@@ -191,6 +191,43 @@ def test_use_far_beyond_the_usual(spark, parity, use, found):
 
 # --- statements ------------------------------------------------------------------------
 
+def spans(lines):
+    columns = ["line", "number", "place_first", "place_span", "meter_first", "meter_span", "meter_id", "zone"]
+    return sorted(tuple(r) for r in lines.where("not is_total").select(*columns).collect())
+
+
+def test_spans_stand_at_the_first_line_of_places_and_meters(spark, parity):
+    """Repeated readings, lines that are equal, and a meter of two zones at a place of two meters."""
+    meters = [(meter, place, True, None, None, None, 4, 1) for meter, place in ((1, 1), (2, 1), (3, 2))]
+    readings = [(JAN, m, z, 5, None) for m, z in ((1, 1), (2, 1), (2, 2), (3, 1))] + [
+        (FEB, 1, 1, 9, None), (FEB, 2, 2, 7, "x"), (FEB, 2, 1, 8, None), (FEB, 2, 1, 8, None), (FEB, 3, 1, None, None)]
+    places = [(1, None, None, "Вежа"), (2, None, None, None)]
+    ledger = make_ledger(spark, places, meters, readings, "2022-03-01")
+    priority = spark.createDataFrame([], "position int, name string")
+    assert spans(statement.statement_lines(ledger, FEB, FEB, priority)) == [
+        (1, 1, True, 4, True, 1, 1, 1),
+        (2, 1, False, 0, True, 3, 2, 1),
+        (3, 1, False, 0, False, 0, 2, 1),
+        (4, 1, False, 0, False, 0, 2, 2),
+        (5, 2, True, 1, True, 1, 3, 1),
+    ]
+
+
+def test_a_place_under_two_names_starts_at_its_lower_number(spark):
+    places = [(1, None, None, "Бар"), (1, None, None, "Вежа")]
+    readings = [(day, 1, zone, 5, None) for day in (JAN, FEB) for zone in (1, 2)]
+    ledger = make_ledger(spark, places, [(1, 1, True, None, None, "A", 4, 1)], readings, "2022-03-01")
+    priority = spark.createDataFrame([], "position int, name string")
+    assert spans(statement.statement_lines(ledger, FEB, FEB, priority)) == [
+        (1, 1, True, 8, True, 8, 1, 1)] + [
+        (line, (line + 3) // 4, False, 0, False, 0, 1, zone) for line, zone in enumerate([1, 2, 2, 1, 1, 2, 2], 2)]
+
+
+def test_statement_rows_are_not_dealt_out_again_after_they_are_numbered(spark, parity):
+    lines = statement.statement_lines(parity, FEB, FEB, spark.createDataFrame([], "position int, name string"))
+    plan = lines.where("not is_total")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1 and "SortMergeJoin" not in plan
+
 def test_statement_text_is_written_in_order(spark, parity):
     priority = spark.createDataFrame([(1, "Гай")], "position int, name string")
     formats = {"heading": "%s %d", "place": "%d %s %s: %s %d %d %d %d %d", "line": "%s %d %d %d %d %d", "total": "%d"}

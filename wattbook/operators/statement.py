statement_lines: find row spans in the statement's own order, without joining them back

Symptom: over 0.03 GB of ledger tables the statement shuffles 203 MB and reads 287 MB from shuffles.
Evidence: after the lines are numbered, all of them are shuffled once more (31 MB) to join the spans of places and meters to their first lines. Before that, columns that no statement shows go through two shuffles.
Fix: deal the lines out in the statement's order with a meter's lines together, so that one window counts them before they are numbered, in the same sort. A place's lines are counted where its number is made. Keep only the columns that the statement shows or sorts by.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 615 -> 445 s, shuffle 2.11 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 218 MB; at 6 GB of input CPU 2055 -> 1313 s, shuffle 13.27 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.60 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -8,14 +8,16 @@ line of a month is its total.
 Line and place numbers are consecutive within a month. They are assigned by a
 range-partitioned sort with per-partition offsets
 (:func:`wattbook.functions.numbering.number_rows`), so a month is never routed
-through one task, and row spans come from aggregates joined back rather than
-from windows over a place, which may hold a large share of the fleet.
+through one task. Row spans and first rows are found on the way: a meter's from its own
+lines, a place's from sums that come with its number. No window spans the lines of a place,
+which may hold a large share of the fleet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wattbook.functions.dates import as_date, month_name
 from wattbook.functions.numbering import number_rows
@@ -66,48 +68,59 @@ def rank_places(ledger: Ledger, start, end, priority: DataFrame) -> DataFrame:
     return number_places(consumption(ledger, as_date(start), as_date(end)), priority)
 
 
-def number_places(lines: DataFrame, priority: DataFrame) -> DataFrame:
-    """:func:`rank_places` for the places of these report lines."""
+def number_places(lines: DataFrame, priority: DataFrame, sums: dict[str, Column] | None = None) -> DataFrame:
+    """:func:`rank_places` for the places of these report lines, with ``sums`` over the
+    lines of each place and month."""
     listed = priority.where(F.col("name").isNotNull()).groupBy("name").agg(F.max("position").alias("_pos"))
-    places = lines.select("rdate", "place_id", "name").distinct().join(listed, "name", "left")
+    sums = sums or {}
+    places = lines.select("rdate", "place_id", "name").distinct() if not sums else lines.groupBy(
+        "rdate", "place_id", "name").agg(*[value.alias(name) for name, value in sums.items()])
+    places = places.join(listed, "name", "left")
     ranked = number_rows(
         places, [F.col("_pos").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("place_id")],
         groups=["rdate"], name="number",
     )
-    return ranked.select("rdate", "place_id", "name", "number")
+    return ranked.select("rdate", "place_id", "name", "number", *sums)
 
 
 def statement_lines(ledger: Ledger, start, end, priority: DataFrame) -> DataFrame:
     """The printed statement as data: zone lines with place numbers, row spans and
     first-row flags, then each month's total line."""
-    lines = consumption(ledger, as_date(start), as_date(end)).checkpoint()
-    numbers = number_places(lines, priority).select("rdate", "place_id", "number")
-    zone_lines = join_places(lines, numbers)
-    order = [
-        F.col("number"), F.col("meter_id"), F.col("zone"), F.col("cur_kwh"), F.col("pre_kwh"),
-        F.coalesce(F.col("annotation"), F.lit("")),
-    ]
-    numbered = number_rows(zone_lines, order, groups=["rdate"], name="line")
-    place_spans = numbered.groupBy("rdate", "place_id").agg(
-        F.min("line").alias("line"), F.count(F.lit(1)).cast("int").alias("_place_span")
-    ).drop("place_id")
-    meter_spans = numbered.groupBy("rdate", "place_id", "meter_id").agg(
-        F.min("line").alias("line"), F.count(F.lit(1)).cast("int").alias("_meter_span")
-    ).drop("place_id", "meter_id")
-    # Spans stand at their first line, which is unique in its month.
-    place_first = F.col("_place_span").isNotNull()
-    meter_first = F.col("_meter_span").isNotNull()
-    body = (
-        numbered.join(place_spans, ["rdate", "line"], "left")
-        .join(meter_spans, ["rdate", "line"], "left")
-        .select(
-            "rdate", "line", F.lit(False).alias("is_total"), "number",
-            place_first.alias("place_first"),
-            F.coalesce("_place_span", F.lit(0)).alias("place_span"),
-            meter_first.alias("meter_first"),
-            F.coalesce("_meter_span", F.lit(0)).alias("meter_span"),
-            "name", "meter_id", "serial", "zone", "cur_kwh", "pre_kwh", "diff", "energy",
-        )
+    lines = consumption(ledger, as_date(start), as_date(end)).select(
+        "rdate", "place_id", "name", "meter_id", "serial", "zone", "cur_kwh", "pre_kwh", "diff", "energy",
+        F.coalesce("annotation", F.lit("")).alias("annotation"),
+    ).checkpoint()
+    # A place that is stored under several names has as many numbers, and each of its lines
+    # stands at all of them; it starts at the lowest.
+    place = Window.partitionBy("rdate", "place_id")
+    numbers = number_places(lines, priority, {
+        "_lines": F.count(F.lit(1)), "_meter": F.min("meter_id")},
+    ).select(
+        "rdate", "place_id", "number",
+        F.count(F.lit(1)).over(place).cast("int").alias("_copies"),
+        F.sum("_lines").over(place).cast("int").alias("_place_lines"),
+        F.when(F.col("number") == F.min("number").over(place), F.min("_meter").over(place)).alias("_first_meter"),
+    )
+    # Dealt out so that the lines of a meter stay together, in the order of the statement:
+    # numbering them needs no further shuffle or sort.
+    zone_lines = join_places(lines, numbers).repartitionByRange("rdate", "number", "meter_id")
+    order = ["zone", "cur_kwh", "pre_kwh", "annotation"]
+    so_far = Window.partitionBy("rdate", "number", "meter_id").orderBy(*order)
+    meter = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_spans = zone_lines.withColumns({
+        "_meter_line": F.row_number().over(so_far),
+        "_meter_lines": F.count(F.lit(1)).over(meter).cast("int"),
+    })
+    numbered = number_rows(with_spans, ["number", "meter_id", *order], groups=["rdate"], name="line")
+    meter_first = (F.col("_meter_line") == 1) & F.col("_first_meter").isNotNull()
+    place_first = meter_first & (F.col("meter_id") == F.col("_first_meter"))
+    body = numbered.select(
+        "rdate", "line", F.lit(False).alias("is_total"), "number",
+        place_first.alias("place_first"),
+        F.when(place_first, F.col("_place_lines") * F.col("_copies")).otherwise(0).alias("place_span"),
+        meter_first.alias("meter_first"),
+        F.when(meter_first, F.col("_meter_lines") * F.col("_copies")).otherwise(0).alias("meter_span"),
+        "name", "meter_id", "serial", "zone", "cur_kwh", "pre_kwh", "diff", "energy",
     )
     totals = numbered.groupBy("rdate").agg(
         (F.max("line") + 1).cast("int").alias("line"),
