statement_lines: copy each place for 8 tasks instead of 32

Symptom: the largest shuffle of the statement, 48 of 154 MB, holds copies of places, not report lines.
Evidence: 110,000 places of three months become 3.5 million rows to join 573,000 lines, so that a place with many meters is shared by 32 tasks. Both sides are shuffled for this join alone, so adaptive execution can split a place that is still too large.
Fix: share a place among 8 tasks. One with a tenth of all meters then has a hundredth of the lines in each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 615 -> 445 s, shuffle 2.11 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 218 MB; at 6 GB of input CPU 2055 -> 1313 s, shuffle 13.27 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.60 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -24,8 +24,9 @@ from wattbook.functions.numbering import number_rows
 from wattbook.ledger import Ledger
 from wattbook.operators.consumption import consumption, meter_dimension
 
-# Tasks that share the rows of one place and month.
-PLACE_SALTS = 32
+# Tasks that share the rows of one place and month. Every place is copied for each of them;
+# adaptive execution splits what is still too large for a task.
+PLACE_SALTS = 8
 
 ZONE_FIELDS = ["zone", "cur_kwh", "pre_kwh", "diff", "energy", "annotation"]
 
