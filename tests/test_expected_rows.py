@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattbook.operators import consumption as C
-from wattbook.operators import cycle, quality, registry, statement
+from wattbook.operators import corrections, cycle, quality, registry, statement
 from wattbook.plans import monthly_cycle
 from wattbook.schemas import ONBOARDING_REQUESTS, READINGS, RETIREMENTS, SUBMISSIONS
 from wattbook.session import new_work_path
@@ -189,6 +189,32 @@ def test_use_far_beyond_the_usual(spark, parity, use, found):
     assert rows(quality.implausible_use(ledger), "rdate", "diff", "usual") == found
 
 
+def test_use_since_the_latest_earlier_reading(spark, parity):
+    readings = [(DEC, 1, 1, 30, None), (JAN, 1, 1, 40, None), (JAN, 1, 1, 45, "again"), (JAN, 1, 1, 45, None),
+                (FEB, 1, 1, None, None), (MAR, 1, 1, 60, None), (JAN, 1, 2, 7, None)]
+    ledger = parity.with_tables(readings=spark.createDataFrame(readings, READINGS))
+    sent = submissions(
+        spark, (1, DEC, 1, 1, 50, None), (2, JAN, 1, 1, 50, None), (3, d("2022-01-02"), 1, 1, 50, None),
+        (4, MAR, 1, 1, 50, None), (4, MAR, 1, 1, 50, None), (5, APR, 1, 1, 50, None), (6, APR, 1, 3, 50, None),
+        (7, APR, 99, 1, 50, None), (8, None, 1, 1, 50, None), (9, APR, 1, 1, None, None), (10, APR, 1, None, 5, None))
+    assert rows(corrections.use_since_last_reading(ledger, sent), "seq", "previous_rdate", "pre_kwh", "days", "diff") == [
+        (1, None, None, None, None), (2, DEC, 30, 31, 20), (3, JAN, 45, 1, 5), (4, JAN, 45, 59, 5),
+        (5, MAR, 60, 31, 9990), (6, None, None, None, None), (8, None, None, None, None), (9, MAR, 60, 31, None)]
+
+
+def test_readings_are_dealt_out_once_to_find_the_latest(spark, parity):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        sent = submissions(spark, (1, APR, 1, 1, 50, None))
+        plan = corrections.use_since_last_reading(parity, sent)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    # Submissions by number, by meter and by series; meters; readings.
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 # --- statements ------------------------------------------------------------------------
 
 def spans(lines):

use_since_last_reading: find the earlier reading by date ranges, not in arrays

Symptom: over 0.11 GB the query shuffles 393 MB, and costs 367 CPU seconds a GB.
Evidence: readings are shuffled twice (45 and 48 MB), once to keep one a day and once to gather each series in an array. Half of all task time goes into searching that array for every submission.
Fix: a window gives each reading the date up to which it is the latest, and submissions join the reading whose range holds their date. Readings are shuffled once for both; of several on one date only the largest has a range, so a submission still meets one reading a day at most.
Effect: at 1 GB of input CPU 727 -> 506 s, shuffle 3.39 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3194 -> 2080 s, shuffle 24.06 -> 20.35 GB, spill 0.41 -> 0.43 GB, read 5.39 -> 5.39 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 908 -> 973 MB; with hot keys, at 1 GB of input CPU 674 -> 506 s, shuffle 3.15 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 537 -> 541 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wattbook.functions.registers import energy, stored_diff
 from wattbook.ledger import Ledger
@@ -21,24 +22,26 @@ def use_since_last_reading(ledger: Ledger, submissions: DataFrame) -> DataFrame:
     submission's, however old; of several on one date, the largest. One row per ``seq``;
     meters must exist. Without a previous reading, what depends on it is NULL.
     """
-    # A series' history is one value a day at most, so it fits in a row. Joined as such, the
-    # submissions of a busy meter can be dealt to several tasks.
-    history = (
+    # Each reading is the latest one for submissions after its date, up to the next reading's
+    # date. Of several on one date only the last, the largest, has such a span of time.
+    series = Window.partitionBy(*SERIES).orderBy("previous_rdate", "pre_kwh")
+    previous = (
         ledger.readings.where(F.col("kwh").isNotNull())
-        .groupBy(*SERIES, "rdate").agg(F.max("kwh").alias("kwh"))
-        .groupBy(*SERIES).agg(F.collect_list(F.struct("rdate", "kwh")).alias("_history"))
+        .select(*SERIES, F.col("rdate").alias("previous_rdate"), F.col("kwh").alias("pre_kwh"))
+        .withColumn("_until", F.lead("previous_rdate").over(series))
+        .where(F.col("_until").isNull() | (F.col("_until") > F.col("previous_rdate")))
     )
     rows = submissions.where(F.col("zone").isNotNull()).dropDuplicates(["seq"]).select(
         "seq", "rdate", *SERIES, "cur_kwh")
-    earlier = F.array_max(F.filter("_history", lambda reading: reading["rdate"] < F.col("rdate")))
+    in_time = (F.col("rdate") > F.col("previous_rdate")) & (
+        F.col("_until").isNull() | (F.col("rdate") <= F.col("_until")))
+    same_series = [F.col(f"s.{name}") == F.col(f"r.{name}") for name in SERIES]
     return (
-        rows.join(ledger.meters.select("meter_id", "digits", "ratio"), "meter_id")
-        .join(history, SERIES, "left")
-        .withColumn("_previous", earlier)
-        .withColumn("pre_kwh", F.col("_previous.kwh"))
+        rows.join(ledger.meters.select("meter_id", "digits", "ratio"), "meter_id").alias("s")
+        .join(previous.alias("r"), [*same_series, in_time], "left")
         .withColumn("diff", stored_diff(F.col("cur_kwh"), F.col("pre_kwh"), F.col("digits")))
-        .select("seq", "rdate", *SERIES, "cur_kwh", F.col("_previous.rdate").alias("previous_rdate"), "pre_kwh",
-                F.date_diff("rdate", F.col("_previous.rdate")).alias("days"), "diff",
+        .select("seq", "rdate", *[f"s.{name}" for name in SERIES], "cur_kwh", "previous_rdate", "pre_kwh",
+                F.date_diff("rdate", "previous_rdate").alias("days"), "diff",
                 energy(F.col("diff"), F.col("ratio")).alias("energy"))
     )
 
